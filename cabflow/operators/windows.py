@@ -32,11 +32,32 @@ def with_window(df: DataFrame, time_col: str, spec: Sliding = ARCHIVE_WINDOWS) -
     return df.withColumn("window", F.window(F.col(time_col), spec.length, spec.slide))
 
 
+def _micros(interval: str) -> int:
+    n, unit = interval.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
+             "day": 86400, "days": 86400}[unit]
+    return int(n) * scale * 1_000_000
+
+
 def with_window_bounds(df: DataFrame, time_col: str, spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
-    """Add flat ``window_start`` and ``window_end`` columns, one row per window."""
-    return (with_window(df, time_col, spec)
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window"))
+    """Add flat ``window_start`` and ``window_end`` columns, one row per window.
+
+    Batch form: the slot of the time is computed once per row and the windows
+    are generated from it, so an expensive time expression (such as a parse)
+    is not repeated for each window.
+    """
+    slide, length = _micros(spec.slide), _micros(spec.length)
+    if length % slide:
+        return (with_window(df, time_col, spec)
+                .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+                .drop("window"))
+    per_row = length // slide
+    slotted = df.withColumn("_slot", F.floor(F.unix_micros(F.col(time_col)) / slide))
+    exploded = slotted.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))))
+    start = (F.col("_slot") - F.col("_k")) * slide
+    return (exploded.withColumns({"window_start": F.timestamp_micros(start),
+                                  "window_end": F.timestamp_micros(start + length)})
+            .drop("_slot", "_k"))
 
 
 WINDOW_KEYS = ["window_start", "window_end"]
