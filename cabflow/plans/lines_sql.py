@@ -23,10 +23,13 @@ def _time(i: int) -> str:
     return f"timezone('UTC', try_strptime(f[{i}], '%Y-%m-%d %H:%M:%S'))"
 
 
-CLASSIFIED_CTE = f"""
-split_lines AS (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM trip_lines),
+def classified_cte(source: str = "trip_lines", line: str = "line", carry: str = "file_name, line_no") -> str:
+    """CTEs ``classified`` (every row with its class and typed fields) and
+    ``parsed`` (accepted rows), over ``source`` with the text in ``line``."""
+    return f"""
+split_lines AS (SELECT {carry}, {line} AS line, string_split({line}, ',') AS f FROM {source}),
 typed AS (
-  SELECT file_name, line_no, line, length(line) <= 4 AS short, regexp_full_match(line, '{_SHAPE}') AS shape,
+  SELECT {carry}, line, length(line) <= 4 AS short, regexp_full_match(line, '{_SHAPE}') AS shape,
     f[1] AS medallion, f[2] AS hack_license, {_time(3)} AS pickup_datetime, {_time(4)} AS dropoff_datetime,
     TRY_CAST(trim(f[5], {_TRIM}) AS INTEGER) AS trip_time_in_secs, {_num(6)} AS trip_distance,
     {_num(7)} AS pickup_longitude, {_num(8)} AS pickup_latitude, {_num(9)} AS dropoff_longitude,
@@ -42,6 +45,9 @@ classified AS (
   FROM typed),
 parsed AS (SELECT * FROM classified WHERE line_class = 'accepted')"""
 
+
+CLASSIFIED_CTE = classified_cte()
+
 _FIELDS = ("medallion, hack_license, pickup_datetime, dropoff_datetime, trip_time_in_secs, trip_distance, "
            "pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, payment_type, fare_amount, "
            "surcharge, mta_tax, tip_amount, tolls_amount, total_amount")
