@@ -84,7 +84,8 @@ def fare_plus_tip(fare: Column, tip: Column) -> Column:
 
 
 def in_range(c: Column, grid: Grid = DEFAULT_GRID) -> Column:
-    return c.isNotNull() & (c >= 0) & (c <= grid.max_cell)
+    """Index within 0..max_cell; false (not NULL) for a NULL index."""
+    return F.coalesce(c.between(0, grid.max_cell), F.lit(False))
 
 
 def is_mirrored(lat: Column, lng: Column, grid: Grid = DEFAULT_GRID) -> Column:

@@ -18,7 +18,13 @@ def enrich(df: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     sy = geo.grid_y(F.col("pickup_latitude"), F.col("pickup_longitude"), grid)
     ex = geo.grid_x(F.col("dropoff_latitude"), F.col("dropoff_longitude"), grid)
     ey = geo.grid_y(F.col("dropoff_latitude"), F.col("dropoff_longitude"), grid)
-    out = df.withColumns({"start_cell_x": sx, "start_cell_y": sy, "end_cell_x": ex, "end_cell_y": ey})
+    # The four indices come out of a one-row generator, so the trigonometry
+    # runs once per trip; otherwise the optimizer inlines it into every test
+    # and string built from the indices (the grid filter alone uses each one
+    # three times).
+    cells = F.struct(sx.alias("start_cell_x"), sy.alias("start_cell_y"),
+                     ex.alias("end_cell_x"), ey.alias("end_cell_y"))
+    out = df.select("*", F.inline(F.array(cells)))
     out = out.withColumns({
         "start_cell_id": geo.cell_id(F.col("start_cell_x"), F.col("start_cell_y")),
         "end_cell_id": geo.cell_id(F.col("end_cell_x"), F.col("end_cell_y")),
