@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.ranking import top_k
@@ -48,21 +48,44 @@ def trip_sides(trips: DataFrame, keys: Sequence[str], rep_order: Column | str =
     return trips.select(*keys, F.inline(sides))
 
 
+def histogram_lower_median(values: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Exact lower median per ``keys`` from a value histogram.
+
+    Values are first counted per (keys, value) with a plain hash aggregate,
+    so a hot group shrinks to one row per distinct value before the shuffle;
+    a cumulative count over the sorted histogram then finds the
+    ceil(n/2)-th value. NaN sorts above all numbers.
+    """
+    hist = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    ranked = (hist.withColumn("_n", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+              .withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
+            .groupBy(*keys).agg(F.min(value).alias(out)))
+
+
 def area_stats(trips: DataFrame, keys: Sequence[str], rep_order: Column | str = "trip_id",
                median: str | None = "exact", with_position: bool = True) -> DataFrame:
     """Per (keys, area): pickups, dropoffs, and optionally median_profit and lat/lng.
 
     ``median`` is "exact" (lower median), "approx" or None (not computed).
+    On a batch frame the exact median comes from a value histogram; a
+    streaming aggregation keeps ``percentile_disc`` in its state.
     """
+    sides = trip_sides(trips, keys, rep_order)
     aggs = [F.count_if(F.col("is_pickup")).alias("pickups"),
             F.count_if(~F.col("is_pickup")).alias("dropoffs")]
-    if median == "exact":
+    if median == "exact" and trips.isStreaming:
         aggs.append(exact_lower_median("profit").alias("median_profit"))
     elif median == "approx":
         aggs.append(approx_median("profit").alias("median_profit"))
     if with_position:
         aggs += [F.min_by("lat", "rep").alias("lat"), F.min_by("lng", "rep").alias("lng")]
-    return trip_sides(trips, keys, rep_order).groupBy(*keys, "area").agg(*aggs)
+    stats = sides.groupBy(*keys, "area").agg(*aggs)
+    if median == "exact" and not trips.isStreaming:
+        medians = histogram_lower_median(sides.where(F.col("is_pickup")), [*keys, "area"], "profit", "median_profit")
+        stats = stats.join(medians, [*keys, "area"], "left")
+    return stats
 
 
 def with_profitability(stats: DataFrame) -> DataFrame:

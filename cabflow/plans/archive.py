@@ -129,11 +129,15 @@ def area_flows(spark: SparkSession, folder: str) -> DataFrame:
 def _area_medians(spark: SparkSession, folder: str, median: str) -> DataFrame:
     w = windowed_in_grid(trips(spark, folder))
     rep = F.col("trip_id")
-    return (w.groupBy(*WINDOW_KEYS, F.col("start_cell_id").alias("area")).agg(
-        F.min_by("pickup_latitude", rep).alias("lat"), F.min_by("pickup_longitude", rep).alias("lng"),
-        F.count(F.lit(1)).alias("trips"),
-        (areas.exact_lower_median("fare_plus_tip") if median == "exact"
-         else areas.approx_median("fare_plus_tip")).alias("median_profit")))
+    keys = [*WINDOW_KEYS, "area"]
+    pickups = w.withColumn("area", F.col("start_cell_id"))
+    aggs = [F.min_by("pickup_latitude", rep).alias("lat"), F.min_by("pickup_longitude", rep).alias("lng"),
+            F.count(F.lit(1)).alias("trips")]
+    if median == "approx":
+        return pickups.groupBy(*keys).agg(*aggs, areas.approx_median("fare_plus_tip").alias("median_profit"))
+    medians = areas.histogram_lower_median(pickups, keys, "fare_plus_tip", "median_profit")
+    return (pickups.groupBy(*keys).agg(*aggs).join(medians, keys, "left")
+            .select(*keys, "lat", "lng", "trips", "median_profit"))
 
 
 def area_median_profit(spark: SparkSession, folder: str) -> DataFrame:

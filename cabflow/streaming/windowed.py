@@ -85,7 +85,12 @@ def run_window_job(spark: SparkSession, run_dir: str, job: WindowJob,
     query.awaitTermination()
     if drain:
         wm = _final_watermark(query)
-        open_groups = job.aggregate(windowed_trips(read_parsed(spark, run_dir), job, lateness))
+        tail = read_parsed(spark, run_dir)
+        if wm is not None:
+            # Only trips later than (watermark - window length) can sit in a
+            # window that ends after the watermark; the filter reaches the scan.
+            tail = tail.where(F.col(job.time_col) > F.lit(wm) - F.expr(f"INTERVAL {job.spec.length}"))
+        open_groups = job.aggregate(windowed_trips(tail, job, lateness))
         if wm is not None:
             open_groups = open_groups.where(F.col("window.end") > F.lit(wm))
         rows = job.post(_flatten(open_groups))
