@@ -48,15 +48,18 @@ def trip_sides(trips: DataFrame, keys: Sequence[str], rep_order: Column | str =
     return trips.select(*keys, F.inline(sides))
 
 
-def histogram_lower_median(values: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+def histogram_lower_median(values: DataFrame, keys: Sequence[str], value: str, out: str,
+                           weight: str | None = None) -> DataFrame:
     """Exact lower median per ``keys`` from a value histogram.
 
     Values are first counted per (keys, value) with a plain hash aggregate,
     so a hot group shrinks to one row per distinct value before the shuffle;
     a cumulative count over the sorted histogram then finds the
-    ceil(n/2)-th value. NaN sorts above all numbers.
+    ceil(n/2)-th value. NaN sorts above all numbers. ``weight`` names a
+    column of counts when the input is already a histogram.
     """
-    hist = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counted = F.sum(weight) if weight else F.count(F.lit(1))
+    hist = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(counted.alias("_c"))
     w = Window.partitionBy(*keys).orderBy(value)
     ranked = (hist.withColumn("_n", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
               .withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
@@ -103,3 +106,4 @@ def rank_areas(candidates: DataFrame, keys: Sequence[str], k: int = 10) -> DataF
     """Top k cells by profitability descending, NULLs last, ties by area."""
     ranked = top_k(candidates, keys, [F.col("profitability").desc_nulls_last(), F.col("area").asc()], k)
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), *AREA_COLUMNS)
+
