@@ -29,7 +29,7 @@ def exact_lower_median(col: str) -> Column:
 
 
 def approx_median(col: str, accuracy: int = 10000) -> Column:
-    """Approximate median as the original service computed it, within a rank
+    """Approximate median by percentile_approx at its default accuracy, within a rank
     error of ceil(n / accuracy)."""
     return F.percentile_approx(F.col(col), 0.5, accuracy)
 

@@ -163,7 +163,7 @@ def profitable_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profitable_areas_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As profitable_areas, with the approximate median of the original service."""
+    """As profitable_areas, with the approximate median (percentile_approx, default accuracy)."""
     return profitable_areas_from(trips(spark, folder), median="approx")
 
 

@@ -1,5 +1,5 @@
 """Streams: split input equals one pass, restart resumes without loss or
-double counting, and the result equals the batch reference."""
+double counting, and the result equals the batch SQL over all messages."""
 
 import os
 
@@ -46,7 +46,7 @@ def test_split_log_restart_equals_batch(spark, data_root, scratch_dir):
     assert parsed.groupBy("part_no", "msg_offset").count().where("count > 1").count() == 0
     # Every window once.
     assert got_df.groupBy("window_start", "rank").count().where("count > 1").count() == 0
-    # Windows never closed early equal the one-pass reference; with a split log the
+    # Windows never closed early equal the one-pass SQL result; with a split log the
     # late messages may be missing from windows that had already closed.
     con = compare.duck(os.path.join(data_root, "sf0.001"))
     cols, got = compare.spark_rows(got_df)
