@@ -20,6 +20,7 @@ from cabflow.sources.tables import read_table
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
+PARTS = 16
 _SPACE = r"[\x20\x09-\x0D]"
 _STATS = "_text_statistics_"
 
@@ -96,8 +97,13 @@ def _estimates(rows: DataFrame, features: list[str]) -> DataFrame:
     return out
 
 
+def _joined(rows: DataFrame, per_group: DataFrame) -> DataFrame:
+    """Add a small table's row of its group to each row. A large group is dealt out in parts."""
+    return rows.join(per_group.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["group", "part"])
+
+
 def fit_groups(spark: SparkSession, rows: DataFrame, share: float = 0.75, steps: int = 3) -> DataFrame:
-    """Robust mean and covariance factor per group of ``rows`` (group, features).
+    """Robust mean and covariance factor per group of ``rows`` (group, part, features).
 
     Starts from the rows nearest to the group's medians and repeats the
     concentration step: estimate from the chosen rows, then choose the
@@ -110,9 +116,9 @@ def fit_groups(spark: SparkSession, rows: DataFrame, share: float = 0.75, steps:
     estimates = saved(spark, medians.select("*", *[F.lit(FEATURES[x][1] ** 0.5 if x == y else 0.0).alias(f"low_{x}_{y}")
                                                    for i, x in enumerate(features) for y in features[:i + 1]]), "quality-start")
     for _ in range(steps):
-        placed = rows.join(estimates, "group").select("group", *features, _squared_distance(F.col, F.col).alias("distance"))
+        placed = _joined(rows, estimates).select("group", "part", *features, _squared_distance(F.col, F.col).alias("distance"))
         limits = placed.groupBy("group").agg(F.percentile_approx("distance", share).alias("limit"))
-        estimates = saved(spark, _estimates(placed.join(limits, "group").where("distance <= limit"), features), "quality-estimates")
+        estimates = saved(spark, _estimates(_joined(placed, limits).where("distance <= limit"), features), "quality-estimates")
     return estimates
 
 
@@ -132,7 +138,8 @@ def judge_quality(spark: SparkSession, documents: DataFrame, max_distance: float
     large = passing.groupBy(own.alias("large_group")).count().where(F.col("count") >= min_group).select("large_group")
     values = [f(stats).alias(x) for x, (f, _) in FEATURES.items()]
     rows = saved(spark, passing.select(own.alias("own"), *values).join(large, F.col("own") == F.col("large_group"), "left")
-                 .select(F.coalesce("large_group", F.lit("")).alias("group"), *FEATURES), "quality-features")
+                 .select(F.coalesce("large_group", F.lit("")).alias("group"),
+                         (F.monotonically_increasing_id() % PARTS).cast("int").alias("part"), *FEATURES), "quality-features")
     estimates = fit_groups(spark, rows)
     # A group without estimates of its own is pooled.
     prefixed = estimates.select(F.struct("*").alias("_estimate_"))
