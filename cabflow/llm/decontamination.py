@@ -58,13 +58,28 @@ class ItemIndex:
         self.block_max = np.zeros((len(self.vocabulary), blocks))
         np.maximum.at(self.block_max, (self.term, self.item // BLOCK_ITEMS), self.weight)
         self.block_needed = np.array([self.needed[i * BLOCK_ITEMS:(i + 1) * BLOCK_ITEMS].min() for i in range(blocks)])
-        # Terms whose weights, smallest first, sum to less than the threshold can't carry an item alone.
+        # An item's commonest terms, up to half of its threshold, can't carry it: its rarer terms must add the rest.
         order = np.lexsort((self.weight, self.item))
-        running = np.cumsum(self.weight[order])
-        before = np.concatenate(([0], running))[np.searchsorted(self.item[order], np.arange(n))]
-        carries = running - before[self.item[order]] >= self.needed[self.item[order]]
-        self.essential = np.zeros(len(self.vocabulary), dtype=bool)
-        self.essential[self.term[order][carries]] = True
+        item, running = self.item[order], np.cumsum(self.weight[order])
+        running = running - np.concatenate(([0], running))[np.searchsorted(item, np.arange(n))][item]
+        common = running < 0.5 * self.needed[item]
+        self.rare_needed = self.needed - np.bincount(item[common], self.weight[order][common], minlength=n)
+        rare = np.sort(order[~common])
+        self.rare_item, self.rare_weight = self.item[rare], self.weight[rare]
+        self.rare_first = np.searchsorted(self.term[rare], np.arange(len(self.vocabulary) + 1))
+
+    def candidates(self, passage: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """Passages whose rare terms can carry an item, from all (passage, term) occurrences."""
+        n = self.rare_first[term + 1] - self.rare_first[term]
+        start = np.concatenate(([0], np.cumsum(n)))
+        at = np.arange(start[-1]) + np.repeat(self.rare_first[term] - start[:-1], n)
+        numbers, passage = np.unique(passage, return_inverse=True)
+        # A posting stands for its term and item, so repeated words count once.
+        pair = np.unique(np.repeat(passage, n) * len(self.rare_item) + at)
+        at, pair = pair % max(len(self.rare_item), 1), pair // max(len(self.rare_item), 1)
+        pair, weight = ta.sum_by_key(pair * len(self.words) + self.rare_item[at], self.rare_weight[at])
+        enough = weight >= self.rare_needed[pair % max(len(self.words), 1)]
+        return numbers[np.unique(pair[enough] // max(len(self.words), 1))]
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """Items whose BM25 score for these distinct terms reaches their threshold."""
@@ -92,10 +107,11 @@ class ItemIndex:
         """Verified items per text: (text, item, first word of the passage, score, both overlaps), best passage each."""
         ids = ta.find(self.vocabulary, words.key)
         hits = np.flatnonzero(ids >= 0)
-        hits = hits[self.essential[ids[hits]]]
+        hits = hits[self.rare_first[ids[hits] + 1] > self.rare_first[ids[hits]]]
         text, stride = words.text_of(hits), self.window // 2
-        number = (hits - words.first[text]) // stride
-        passages = np.unique(np.concatenate((text << 32 | number, (text << 32 | number - 1)[number > 0])))
+        number, second = (hits - words.first[text]) // stride, hits >= words.first[text] + stride
+        passages = self.candidates(np.concatenate((text << 32 | number, (text << 32 | number - 1)[second])),
+                                   np.concatenate((ids[hits], ids[hits[second]]))) if len(hits) else hits
         best: dict[tuple[int, int], tuple] = {}
         for passage in passages.tolist():
             text, start = passage >> 32, (passage & 0xFFFFFFFF) * stride

@@ -47,9 +47,10 @@ class LineRuns:
 
     def add(self, batch: DataFrame) -> None:
         """Add the keys of a batch (doc_id, key) whose documents all come after those added before."""
+        fresh = batch.groupBy("key").agg(F.min("doc_id").alias("owner"))
         for run in self.runs():
-            batch = batch.join(run.hint("merge"), "key", "left_anti")
-        self.levels[0].append(self._sorted_run(batch.groupBy("key").agg(F.min("doc_id").alias("owner"))))
+            fresh = fresh.join(run.hint("merge"), "key", "left_anti")
+        self.levels[0].append(self._sorted_run(fresh))
         for level, runs in enumerate(self.levels):
             if len(runs) < self.runs_per_level:
                 break
