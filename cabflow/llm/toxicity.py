@@ -79,29 +79,32 @@ class ExampleIndex:
         return [(-c, i) for c, i in best]
 
 
-def fit_toxicity(labelled: DataFrame, max_examples: int = 3000, max_terms: int = 512, min_z: float = 5.0) -> tuple[ExampleIndex | None, float]:
-    """Index of labelled examples (doc_id, text, toxic), and the score of a document without a chosen term.
-
-    At most about ``max_examples`` rows of each class are fitted on, chosen by
-    a hash of doc_id; terms are the ``max_terms`` whose share of toxic examples
-    differs most from that of clean ones, by ``min_z`` standard errors at least.
-    Both bounds limit what reaches the Spark driver. Rows with a null in any of
-    the three columns are left out. Without both classes there is no index.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 3000, max_terms: int = 512, min_z: float = 5.0,
+                 min_lift: float = 4.0) -> tuple[ExampleIndex | None, float]:
+    """Index of the examples that ``labels`` (doc_id, toxic) marks in ``documents`` (doc_id, text), and the score of a document without a chosen term.
+
+    At most ``max_examples`` labels of each class are fitted on, those of
+    smallest hash of doc_id. Terms are the ``max_terms`` whose share of toxic
+    examples lies furthest above that of clean ones: by ``min_z`` standard
+    errors and ``min_lift`` times at least. Both bounds limit what is broadcast
+    and what reaches the Spark driver. Rows with a null are left out, and a
+    doc_id with several labels is toxic if one says so. Without both classes
+    there is no index.
     """
-    labelled = labelled.where("doc_id is not null and text is not null and toxic in (0, 1)")
-    size = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    size = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     rate = size.get(1, 0) / max(sum(size.values()), 1)
     if len(size) < 2:
         return None, rate
-    share = F.when(F.col("toxic") == 1, max_examples / size[1]).otherwise(max_examples / size[0])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", "text", "toxic")
+    first = lambda toxic: labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(first(1).unionAll(first(0))), "doc_id")
     found = chosen.mapInArrow(_example_terms, "doc_id bigint, toxic int, term bigint, tf bigint").persist()
     n = {r.toxic: r.n for r in found.groupBy("toxic").agg(F.countDistinct("doc_id").alias("n")).collect()}
     n1, n0 = max(n.get(1, 0), 1), max(n.get(0, 0), 1)
     p1, p0 = F.col("toxic_docs") / n1, F.col("clean_docs") / n0
     p = (F.col("toxic_docs") + F.col("clean_docs") + 1) / (n1 + n0 + 2)
     terms = (found.groupBy("term").agg(F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("clean_docs"))
-             .withColumn("z", (p1 - p0) / F.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))).where(F.col("z") >= min_z)
+             .withColumn("z", (p1 - p0) / F.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))).where((F.col("z") >= min_z) & (p1 >= min_lift * (p0 + 0.5 / n0)))
              .orderBy(F.desc("z"), "term").limit(max_terms))
     chosen_terms = terms.select("term", (F.col("toxic_docs") + F.col("clean_docs")).alias("df")).toPandas()
     postings = found.join(F.broadcast(terms.select("term")), "term").groupBy("doc_id", "term").agg(
@@ -156,8 +159,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out fifth."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     remainder = F.crc32(F.col("doc_id").cast("string")) % 5
-    known = labels.where((remainder != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    index, background = fit_toxicity(documents.select("doc_id", "text").join(known, "doc_id"))
+    index, background = fit_toxicity(documents, labels.where(remainder != 0))
     scored = score_toxicity(documents, index, background)
     evidence = F.array_join(F.transform("evidence", lambda x: F.concat_ws(":", x["example"], F.round(x["cosine"], 3))), ",")
     return scored.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "score",
