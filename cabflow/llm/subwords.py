@@ -324,7 +324,7 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
             texts = [None if x is None else shared.value.decode(x) for x in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit("").cast("string")).schema)
+    return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit(None).cast("string")).schema)
 
 
 def default_model_file() -> str:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Folds A-Z to a-z and leaves every other byte as it is.
 FOLD = np.arange(256, dtype=np.uint8)
