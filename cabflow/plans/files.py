@@ -28,9 +28,8 @@ def run_ingest(spark: SparkSession, parts: DataFrame, table_path: str, rejects_p
     file, with dynamic partition overwrite so that re-ingesting a file
     replaces that file's rows instead of adding to them."""
     use_utc(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     classified = line_plans.classify(gzip_lines_from(parts), with_reason=True)
     (classified.where(F.col("line_class") == "accepted").select("file_name", "line_no", *TRIP_FIELDS)
-     .write.mode("overwrite").partitionBy("file_name").parquet(table_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(table_path))
     (classified.where(F.col("line_class") == "rejected").select("file_name", "line_no", "line", "reason")
-     .write.mode("overwrite").partitionBy("file_name").parquet(rejects_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(rejects_path))

@@ -34,6 +34,7 @@ class _FileDecoder:
     def __init__(self, file_name: str):
         self.file_name = file_name
         self.inflater = zlib.decompressobj(wbits=31)
+        self.at_start = True
         self.text = codecs.getincrementaldecoder("utf-8")(errors="replace")
         self.rest = ""
         self.pending_cr = False
@@ -42,10 +43,16 @@ class _FileDecoder:
     def _inflate(self, data: bytes) -> bytes:
         out = []
         while data:
+            if self.at_start:
+                data = data.lstrip(b"\0")  # padding after a member
+                self.at_start = not data
+                if not data:
+                    break
             out.append(self.inflater.decompress(data))
             if self.inflater.eof:
                 data = self.inflater.unused_data
                 self.inflater = zlib.decompressobj(wbits=31)
+                self.at_start = True
             else:
                 data = b""
         return b"".join(out)
@@ -55,7 +62,7 @@ class _FileDecoder:
             return []
         if self.pending_cr and text.startswith("\n"):
             text = text[1:]
-        self.pending_cr = text.endswith("\r") if text else self.pending_cr
+        self.pending_cr = text.endswith("\r")
         parts = _TERMINATOR.split(self.rest + text)
         self.rest = parts[-1]
         return parts[:-1]
@@ -64,8 +71,9 @@ class _FileDecoder:
         return self._lines(self.text.decode(self._inflate(chunk)))
 
     def finish(self) -> list[str]:
-        tail = self._inflate(self.inflater.flush()) if not self.inflater.eof else b""
-        lines = self._lines(self.text.decode(tail, final=True))
+        if not self.at_start:
+            raise ValueError(f"{self.file_name} ends inside a gzip member")
+        lines = self._lines(self.text.decode(b"", final=True))
         if self.rest:
             lines.append(self.rest)
             self.rest = ""

@@ -29,6 +29,13 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "e
             "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the file system that Spark reads it from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(F.col("partition").alias("part_no"), F.col("offset").alias("msg_offset"),
                      F.col("timestamp").alias("arrival_ts"), F.col("key").cast("string").alias("msg_key"),
@@ -42,7 +49,10 @@ def read_message_stream(spark: SparkSession, path: str, table: str = "trip_messa
     if transport == "kafka":
         return _from_kafka(spark.readStream.format("kafka").options(**(kafka or {})).load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if os.path.isdir(path) and table:
+    stored = os.path.join(path, f"{table}.parquet")
+    if is_folder(spark, stored):
+        path = stored
+    elif is_folder(spark, path):
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -26,17 +26,15 @@ REJECT_COLUMNS = ["part_no", "msg_offset", "msg_value", "reason"]
 
 @dataclass(frozen=True)
 class StreamSettings:
-    arrival_dedup_delay: str = "1 hour"   # how far arrival order may be broken for duplicate removal
+    arrival_lateness: str = "1 hour"      # how far arrival order may be broken in windows by arrival
     lateness: str = "15 minutes"          # feed drop-off lateness allowed before a window closes
     max_files_per_trigger: int | None = None
 
 
 def distinct_messages(messages: DataFrame, settings: StreamSettings = StreamSettings()) -> DataFrame:
-    """Drop exact repeats (same partition and offset). Repeats carry the same
-    arrival time, so keying on it too lets the watermark bound the state."""
-    if messages.isStreaming:
-        return (messages.withWatermark("arrival_ts", settings.arrival_dedup_delay)
-                .dropDuplicates(["part_no", "msg_offset", "arrival_ts"]))
+    """Drop exact repeats (same partition and offset). A stream keeps the
+    offsets it has seen for good: files may bring any part of the log later,
+    so a watermark on arrival would lose messages."""
     return messages.dropDuplicates(["part_no", "msg_offset"])
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import areas, routes
 from cabflow.operators.windows import FEED_WINDOWS, Sliding
+from cabflow.sources.transport import is_folder
 from cabflow.streaming.ingest import StreamSettings, accepted, read_parsed, read_parsed_stream
 
 WINDOW_KEYS = ["window_start", "window_end"]
@@ -69,7 +70,7 @@ def run_window_job(spark: SparkSession, run_dir: str, job: WindowJob,
     """Run ``job`` over everything parsed so far, then (``drain``) close the
     windows still open. Returns the job's output table."""
     out = os.path.join(run_dir, job.name)
-    lateness = settings.lateness if job.time_col == "dropoff_datetime" else settings.arrival_dedup_delay
+    lateness = settings.lateness if job.time_col == "dropoff_datetime" else settings.arrival_lateness
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = job.post(_flatten(batch))
@@ -84,7 +85,13 @@ def run_window_job(spark: SparkSession, run_dir: str, job: WindowJob,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if drain:
+        closed = os.path.join(run_dir, "closed", job.name)
         wm = _final_watermark(query)
+        if wm is not None:
+            spark.createDataFrame([(wm.isoformat(),)], "watermark string").write.mode("overwrite").parquet(closed)
+        elif is_folder(spark, closed):
+            # Nothing new was read: the windows closed by earlier runs stay closed.
+            wm = dt.datetime.fromisoformat(spark.read.parquet(closed).first()[0])
         tail = read_parsed(spark, run_dir)
         if wm is not None:
             # Only trips later than (watermark - window length) can sit in a

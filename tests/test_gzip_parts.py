@@ -4,6 +4,7 @@ import gzip
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow.sources import gzip_parts
@@ -59,3 +60,21 @@ def test_multipart_small_buckets(spark, data_root):
     small = gzip_parts.multipart_from(lines, bucket_rows=7)
     assert small.agg(F.min("seq"), F.max("seq"), F.count("*"), F.count_distinct("seq")).first() == (
         1, lines.count(), lines.count(), lines.count())
+
+
+def _decoded(*pieces):
+    decoder = gzip_parts._FileDecoder("f")
+    lines = [x for p in pieces for x in decoder.feed(p)]
+    return lines + decoder.finish()
+
+
+def test_line_breaks_split_over_pieces_keep_empty_lines():
+    decoder = gzip_parts._FileDecoder("f")
+    assert [x for p in ("a\r", "\n", "\nb\n") for x in decoder._lines(p)] == ["a", "", "b"]
+
+
+def test_zero_padding_is_skipped_and_a_cut_file_is_an_error():
+    member = gzip.compress(b"a\nb\n")
+    assert _decoded(member + b"\0" * 9, b"\0" * 5 + member) == ["a", "b", "a", "b"]
+    with pytest.raises(ValueError):
+        _decoded(member[:-6])

@@ -55,3 +55,21 @@ def test_split_log_restart_equals_batch(spark, data_root, scratch_dir):
     want_keys = {(r[0], r[2]) for r in want}
     assert len(got_keys ^ want_keys) <= max(5, len(want_keys) // 50)
     assert len(set(got) & set(want)) >= 0.9 * len(want)
+
+
+def test_log_stored_as_a_folder_is_read_whole_and_a_rerun_changes_nothing(spark, data_root, scratch_dir):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "trip_messages.parquet"))
+    stored = os.path.join(scratch_dir, "trip_messages.parquet")
+    source.repartition("part_no").write.parquet(stored)
+    run_dir = os.path.join(scratch_dir, "run")
+
+    def run():
+        stream = read_message_stream(spark, scratch_dir, max_files_per_trigger=1)
+        ingest.start_parse_stream(spark, stream, run_dir).awaitTermination()
+        return compare.spark_rows(windowed.run_window_job(spark, run_dir, windowed.FREQUENT_ROUTES_JOB))
+
+    cols, first = run()
+    assert ingest.read_parsed(spark, run_dir).count() == source.select("part_no", "msg_offset").distinct().count()
+    want = compare.duck_rows(compare.duck(os.path.join(data_root, "sf0.001")), messages_sql.FREQUENT_ROUTES_STREAM_SQL, cols)
+    assert first == want
+    assert run()[1] == first
