@@ -16,11 +16,6 @@ from cabflow.operators.windows import ARCHIVE_WINDOWS, DAY_WINDOWS, WINDOW_KEYS,
 from cabflow.session import use_utc
 from cabflow.sources.tables import read_table
 
-TRIP_FIELDS = [
-    "medallion", "hack_license", "pickup_datetime", "dropoff_datetime", "trip_time_in_secs",
-    "trip_distance", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
-    "payment_type", "fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount", "total_amount",
-]
 ENRICHED_COLUMNS = ["trip_id", "start_cell_id", "start_cell_x", "start_cell_y", "end_cell_id",
                     "end_cell_x", "end_cell_y", "route", "fare_plus_tip", "in_grid"]
 

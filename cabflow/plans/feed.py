@@ -3,6 +3,8 @@ messages from the archive, and the feed publisher over raw trip files."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cabflow.functions.timefmt import DEFAULT_SPEED, replay_gap_ms, rescale_time
 from cabflow.operators import ordering
 from cabflow.plans import lines as line_plans
 from cabflow.plans.archive import trips
+from cabflow.session import run_folder
 from cabflow.sources.transport import write_messages
 
 
@@ -52,18 +55,19 @@ def export_lines_from(df: DataFrame) -> DataFrame:
     return df.where(L.encodable()).select("trip_id", L.encode_line().alias("line"))
 
 
-def export_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive as headerless comma-separated trip lines."""
-    return export_lines_from(trips(spark, folder))
-
+def export_trip_csv(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the archive as headerless comma-separated trip lines; return them with their trip_id.
 
-def write_trip_csv(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the archive as headerless gzip text files under ``out_path`` and
-    return the trips that were not written (trip_id)."""
+    Under ``out_path``, a new folder: ``lines`` holds gzip text files in
+    trip_id order, ``not_written`` the ids of trips that no line can carry.
+    """
+    out_path = out_path or run_folder(spark, "trip_csv")
     t = trips(spark, folder)
-    (export_lines_from(t).repartitionByRange("trip_id").sortWithinPartitions("trip_id").select("line")
-     .write.mode("overwrite").option("compression", "gzip").text(out_path))
-    return t.where(~L.encodable()).select("trip_id")
+    exported = export_lines_from(t)
+    (exported.repartitionByRange("trip_id").sortWithinPartitions("trip_id").select("line")
+     .write.option("compression", "gzip").text(os.path.join(out_path, "lines")))
+    t.where(~L.encodable()).select("trip_id").write.parquet(os.path.join(out_path, "not_written"))
+    return exported
 
 
 def message_sink_from(df: DataFrame) -> DataFrame:
@@ -72,16 +76,20 @@ def message_sink_from(df: DataFrame) -> DataFrame:
                        L.encode_line().alias("msg_value"))
 
 
-def message_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived trips as keyed messages: key from the medallion, value a trip line."""
-    return message_sink_from(trips(spark, folder))
-
+def message_sink(spark: SparkSession, folder: str, out_path: str | None = None, transport: str = "file",
+                 kafka: dict[str, str] | None = None) -> DataFrame:
+    """Publish archived trips as keyed messages in trip_id order; return the messages.
 
-def publish_archive(spark: SparkSession, folder: str, out_path: str, transport: str = "file",
-                    kafka: dict[str, str] | None = None) -> DataFrame:
-    """Publish the archive's messages in trip_id order; return the trips not sent."""
-    write_messages(message_sink(spark, folder), out_path, "trip_id", transport, kafka)
-    return trips(spark, folder).where(~L.encodable()).select("trip_id")
+    The key comes from the medallion, the value is a trip line. Under
+    ``out_path``, a new folder: ``messages`` (file transport), and
+    ``not_sent`` with the ids of trips that no line can carry.
+    """
+    out_path = out_path or run_folder(spark, "archive_messages")
+    t = trips(spark, folder)
+    sent = os.path.join(out_path, "messages")
+    write_messages(message_sink_from(t), sent, "trip_id", transport, kafka)
+    t.where(~L.encodable()).select("trip_id").write.parquet(os.path.join(out_path, "not_sent"))
+    return spark.read.parquet(sent) if transport == "file" else message_sink_from(t)
 
 
 def trip_feed_from(line_df: DataFrame, speed: int = DEFAULT_SPEED,
@@ -101,16 +109,19 @@ def trip_feed_from(line_df: DataFrame, speed: int = DEFAULT_SPEED,
                            replay_gap_ms(F.col("dropoff_datetime"), F.col("_prev_dropoff"), speed).alias("gap_ms"))
 
 
-def publish_trip_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The producer job's messages: validated, time-compressed, keyed, with replay gaps."""
-    return trip_feed_from(line_plans.raw_lines(spark, folder))
+def publish_trip_feed(spark: SparkSession, folder: str, out_path: str | None = None, transport: str = "file",
+                      kafka: dict[str, str] | None = None) -> DataFrame:
+    """The producer job: publish valid trips of the raw lines in trip_seq order; return the messages.
 
-
-def run_trip_feed(spark: SparkSession, folder: str, out_path: str, rejects_path: str,
-                  transport: str = "file", kafka: dict[str, str] | None = None) -> DataFrame:
-    """The producer job end to end: quarantine rejected lines, publish the
-    messages in trip_seq order, and return the progress report."""
+    Messages are keyed, time-compressed, and carry the replay gap before each.
+    Under ``out_path``, a new folder: ``messages`` (file transport),
+    ``rejects`` with the lines that fail parsing and why, and ``progress``
+    with the number of trips sent and the drop-off time reached.
+    """
+    out_path = out_path or run_folder(spark, "trip_feed")
     raw = line_plans.raw_lines(spark, folder)
-    line_plans.trip_rejects_from(raw).write.mode("overwrite").parquet(rejects_path)
-    write_messages(trip_feed_from(raw), out_path, "trip_seq", transport, kafka)
-    return line_plans.feed_progress_from(line_plans.accepted_trips(raw))
+    line_plans.trip_rejects_from(raw).write.parquet(os.path.join(out_path, "rejects"))
+    sent = os.path.join(out_path, "messages")
+    write_messages(trip_feed_from(raw), sent, "trip_seq", transport, kafka)
+    line_plans.feed_progress_from(line_plans.accepted_trips(raw)).write.parquet(os.path.join(out_path, "progress"))
+    return spark.read.parquet(sent) if transport == "file" else trip_feed_from(raw)

@@ -133,16 +133,17 @@ def feed_progress(spark: SparkSession, folder: str) -> DataFrame:
     return feed_progress_from(accepted_trips(raw_lines(spark, folder)))
 
 
-LINE_BITS = 40  # line numbers below 2**40 per file
+LINE_BITS = 34  # room for 17 billion lines a file and 500 million files
 
 
-def with_line_order(trips: DataFrame) -> DataFrame:
+def with_line_order(trips: DataFrame, raw: DataFrame) -> DataFrame:
     """Add ``line_order``, a long that sorts like (file_name, line_no).
 
-    Files are numbered in name order from a one-row-per-file table, so the
-    representative-trip aggregates keep a fixed-width key and stay hash-based.
+    The files of the ``raw`` lines are numbered in name order, which parses no
+    line, so the representative-trip aggregates keep a fixed-width key and stay
+    hash-based.
     """
-    files = trips.select("file_name").distinct()
+    files = raw.select("file_name").distinct()
     files = files.withColumn("_file_ord", F.row_number().over(Window.orderBy("file_name")) - 1)
     return (trips.join(files, "file_name")
             .withColumn("line_order", F.shiftleft(F.col("_file_ord").cast("long"), LINE_BITS) + F.col("line_no"))
@@ -151,11 +152,11 @@ def with_line_order(trips: DataFrame) -> DataFrame:
 
 def frequent_routes_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 routes per sliding window straight from raw lines."""
-    trips = with_line_order(parse_trips(spark, folder))
+    trips = with_line_order(parse_trips(spark, folder), raw_lines(spark, folder))
     return archive.frequent_routes_from(trips, rep_order="line_order")
 
 
 def profitable_areas_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 profitable cells per sliding window straight from raw lines."""
-    trips = with_line_order(parse_trips(spark, folder))
+    trips = with_line_order(parse_trips(spark, folder), raw_lines(spark, folder))
     return archive.profitable_areas_from(trips, rep_order="line_order")

@@ -1,9 +1,10 @@
 """Queries over the keyed message log (``trip_messages``).
 
 Stream queries run the log through Structured Streaming to completion
-(``availableNow``) under a fresh run folder in the shared checkpoint root,
-then return the published table as a batch DataFrame. Batch queries read the
-log as a table.
+(``availableNow``) under a run folder in the shared checkpoint root, then
+return the published table as a batch DataFrame. A call with the name of an
+earlier ``run`` goes on where that one stopped; without a name a call starts
+anew. Batch queries read the log as a table.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from cabflow.streaming.ingest import REJECT_COLUMNS, TRIP_COLUMNS, StreamSetting
 SETTINGS = StreamSettings()
 
 
-def parse_log(spark: SparkSession, folder: str, job: str, settings: StreamSettings = SETTINGS) -> str:
-    """Parse the whole log once into a new run folder; return the folder."""
+def parse_log(spark: SparkSession, folder: str, job: str, run: str | None = None,
+              settings: StreamSettings = SETTINGS) -> str:
+    """Parse what the run has not read of the log yet into its folder; return the folder."""
     use_utc(spark)
-    run_dir = run_folder(spark, job)
+    run_dir = run_folder(spark, job, run)
     stream = read_message_stream(spark, folder, max_files_per_trigger=settings.max_files_per_trigger)
     ingest.start_parse_stream(spark, stream, run_dir, settings).awaitTermination()
     return run_dir
@@ -37,14 +39,14 @@ def parse_log(spark: SparkSession, folder: str, job: str, settings: StreamSettin
 
 # ---------------------------------------------------------------- streams
 
-def message_source(spark: SparkSession, folder: str) -> DataFrame:
+def message_source(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Distinct messages of the log, read as a stream from the earliest offset.
 
     Each micro-batch also records the last offset read per partition under
     ``offsets/``; the checkpoint lets a restart continue after it.
     """
     use_utc(spark)
-    run_dir = run_folder(spark, "message_source")
+    run_dir = run_folder(spark, "message_source", run)
     out = os.path.join(run_dir, "messages")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -62,27 +64,27 @@ def message_source(spark: SparkSession, folder: str) -> DataFrame:
             .select("part_no", "msg_offset", "arrival_ts", "msg_key", "msg_value"))
 
 
-def stream_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trip_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Distinct messages with a valid trip line, parsed and enriched, appended per micro-batch."""
-    run_dir = parse_log(spark, folder, "stream_trip_ingest")
+    run_dir = parse_log(spark, folder, "stream_trip_ingest", run)
     return ingest.accepted(ingest.read_parsed(spark, run_dir)).select(*TRIP_COLUMNS)
 
 
-def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rejects(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Quarantine of distinct messages whose value is missing, short or not a valid trip line."""
-    run_dir = parse_log(spark, folder, "stream_rejects")
+    run_dir = parse_log(spark, folder, "stream_rejects", run)
     return ingest.rejected(ingest.read_parsed(spark, run_dir)).select(*REJECT_COLUMNS)
 
 
-def windowed_route_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def windowed_route_counts_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Trips per route in every 30-second feed window, each window written once when it closes."""
-    run_dir = parse_log(spark, folder, "windowed_route_counts_stream")
+    run_dir = parse_log(spark, folder, "windowed_route_counts_stream", run)
     return W.run_window_job(spark, run_dir, W.ROUTE_COUNTS_JOB, SETTINGS)
 
 
-def windowed_area_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+def windowed_area_stats_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Pickups, drop-offs and exact median profit per feed window and cell, in one stateful pass."""
-    run_dir = parse_log(spark, folder, "windowed_area_stats_stream")
+    run_dir = parse_log(spark, folder, "windowed_area_stats_stream", run)
     return W.run_window_job(spark, run_dir, W.AREA_STATS_JOB, SETTINGS)
 
 
@@ -93,38 +95,38 @@ def _with_features(spark: SparkSession, run_dir: str, job: W.WindowJob, to_featu
     return result
 
 
-def frequent_routes_stream(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_routes_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 routes per 30-second feed window, ranked as each window closes,
     with map line segments published beside them."""
-    run_dir = parse_log(spark, folder, "frequent_routes_stream")
+    run_dir = parse_log(spark, folder, "frequent_routes_stream", run)
     return _with_features(spark, run_dir, W.FREQUENT_ROUTES_JOB, route_segments_from)
 
 
-def profitable_areas_stream(spark: SparkSession, folder: str) -> DataFrame:
+def profitable_areas_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 profitable cells per 30-second feed window, ranked as each window
     closes, with map point markers published beside them."""
-    run_dir = parse_log(spark, folder, "profitable_areas_stream")
+    run_dir = parse_log(spark, folder, "profitable_areas_stream", run)
     return _with_features(spark, run_dir, W.PROFITABLE_AREAS_JOB, area_markers_from)
 
 
-def latest_snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
+def latest_snapshot_sink(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """A published table holding only the newest closed window's top routes."""
-    run_dir = parse_log(spark, folder, "latest_snapshot_sink")
+    run_dir = parse_log(spark, folder, "latest_snapshot_sink", run)
     snapshot = os.path.join(run_dir, "snapshot")
     W.run_window_job(spark, run_dir, W.FREQUENT_ROUTES_JOB, SETTINGS,
                      on_rows=lambda rows, tag: sinks.replace_snapshot(rows, snapshot))
     return spark.read.parquet(snapshot)
 
 
-def frequent_routes_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_routes_by_arrival(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 routes per 30-second window of message arrival time."""
-    run_dir = parse_log(spark, folder, "frequent_routes_by_arrival")
+    run_dir = parse_log(spark, folder, "frequent_routes_by_arrival", run)
     return W.run_window_job(spark, run_dir, W.ROUTES_BY_ARRIVAL_JOB, SETTINGS)
 
 
-def profitable_areas_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+def profitable_areas_by_arrival(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 profitable cells per 30-second window of message arrival time."""
-    run_dir = parse_log(spark, folder, "profitable_areas_by_arrival")
+    run_dir = parse_log(spark, folder, "profitable_areas_by_arrival", run)
     return W.run_window_job(spark, run_dir, W.AREAS_BY_ARRIVAL_JOB, SETTINGS)
 
 
@@ -139,13 +141,13 @@ def _area_features(rows: DataFrame) -> DataFrame:
                        F.col("profitability").alias("score"), point_geojson("lat", "lng").alias("geometry"))
 
 
-def consume_trip_feed(spark: SparkSession, folder: str) -> DataFrame:
+def consume_trip_feed(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The consumer service: the log parsed once; both ranked queries per
     feed window published as map features to one table (a rerun batch
     replaces its rows); a live snapshot per query; trips and results exposed
     to SQL as ``feed_trips``, ``feed_frequent_routes``, ``feed_profitable_areas``
     and ``feed_features``."""
-    run_dir = parse_log(spark, folder, "consume_trip_feed")
+    run_dir = parse_log(spark, folder, "consume_trip_feed", run)
     features = os.path.join(run_dir, "features")
 
     def publish(kind: str, to_features):

@@ -56,6 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, under the shared checkpoint root."""
-    return os.path.join(checkpoint_root(spark).rstrip("/"), "cabflow", job, uuid.uuid4().hex)
+def run_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder of one run of a job, under the shared checkpoint root.
+
+    A run with a name always gets the same folder, so a stopped job resumes
+    there; without a name the folder is new.
+    """
+    return os.path.join(checkpoint_root(spark).rstrip("/"), "cabflow", job, run or uuid.uuid4().hex)

@@ -70,12 +70,12 @@ def write_messages(messages: DataFrame, path: str, order_col: str, transport: st
 
     File transport: range-partitioned on the order column and sorted within
     each file, so files read in name order replay the messages in order.
-    Kafka: messages are sent with their key, each task in order.
+    ``path`` must be new. Kafka: one task sends all messages of a key, so each
+    key's messages arrive in order.
     """
     if transport == "kafka":
-        (messages.sortWithinPartitions(order_col)
+        (messages.repartition("msg_key").sortWithinPartitions(order_col)
          .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
          .write.format("kafka").options(**(kafka or {})).save())
         return
-    (messages.repartitionByRange(order_col).sortWithinPartitions(order_col)
-     .write.mode("overwrite").parquet(path))
+    messages.repartitionByRange(order_col).sortWithinPartitions(order_col).write.parquet(path)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.functions import lines as L
 from cabflow.operators import enrich
 from cabflow.plans.lines import classify
 from cabflow.session import use_utc
@@ -87,7 +86,3 @@ def accepted(df: DataFrame) -> DataFrame:
 
 def rejected(df: DataFrame) -> DataFrame:
     return df.where(F.col("status") == "rejected")
-
-
-def message_key_of(medallion_col: str = "medallion") -> F.Column:
-    return L.message_key(F.col(medallion_col))
