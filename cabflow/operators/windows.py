@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,11 @@ class Sliding:
     length: str = "30 minutes"
     slide: str = "5 minutes"
 
+    @property
+    def slides(self) -> int:
+        """Windows that hold a row, if the slide divides the length."""
+        return _micros(self.length) // _micros(self.slide)
+
 
 ARCHIVE_WINDOWS = Sliding("30 minutes", "5 minutes")
 # A feed replayed 60 times faster carries 30 minutes of trip time in 30 seconds.
@@ -39,6 +44,16 @@ def _micros(interval: str) -> int:
     return int(n) * scale * 1_000_000
 
 
+def slot_number(time_col: str, spec: Sliding = ARCHIVE_WINDOWS) -> Column:
+    """Number of the slide that holds a time, counted from the epoch. Windows begin and end where slides do."""
+    return F.floor(F.unix_micros(F.col(time_col)) / _micros(spec.slide))
+
+
+def slot_time(slot: Column | str, spec: Sliding = ARCHIVE_WINDOWS) -> Column:
+    """Time at which a slide begins."""
+    return F.timestamp_micros((F.col(slot) if isinstance(slot, str) else slot) * _micros(spec.slide))
+
+
 def with_window_bounds(df: DataFrame, time_col: str, spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
     """Add flat ``window_start`` and ``window_end`` columns, one row per window.
 
@@ -52,7 +67,7 @@ def with_window_bounds(df: DataFrame, time_col: str, spec: Sliding = ARCHIVE_WIN
                 .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
                 .drop("window"))
     per_row = length // slide
-    slotted = df.withColumn("_slot", F.floor(F.unix_micros(F.col(time_col)) / slide))
+    slotted = df.withColumn("_slot", slot_number(time_col, spec))
     exploded = slotted.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))))
     start = (F.col("_slot") - F.col("_k")) * slide
     return (exploded.withColumns({"window_start": F.timestamp_micros(start),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import ordering
 from cabflow.operators.outputs import line_string_geojson, point_geojson
+from cabflow.operators.windows import FEED_WINDOWS, Sliding, slot_number, slot_time
 from cabflow.plans.archive import area_markers_from, route_segments_from
 from cabflow.session import run_folder, use_utc
 from cabflow.sources.transport import read_message_stream, read_messages
@@ -217,3 +218,27 @@ def late_trip_drops(spark: SparkSession, folder: str, lateness_secs: int = 900,
     dropped = w.where(F.col("_latest_before").isNotNull() & (F.col("window.end") <= closed_until))
     return dropped.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")).agg(
         F.count(F.lit(1)).alias("late_messages"))
+
+
+def stream_late_windows(spark: SparkSession, folder: str, batch: str = "5 seconds") -> DataFrame:
+    """Per closed feed window: its trips, those that a stream reading one
+    ``batch`` of arrivals at a time gets after the window closed, and the
+    lateness allowance that would have kept them all."""
+    batches = Sliding(FEED_WINDOWS.length, batch)
+    trips = ingest.accepted(_valid_messages(spark, folder)).where(F.col("in_grid"))
+    # Trips of one batch and slide share their windows and their clock, so they are counted first.
+    counts = (trips.groupBy(slot_number("arrival_ts", batches).alias("arrival_slot"), slot_number("dropoff_datetime", FEED_WINDOWS).alias("slot"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("dropoff_datetime").alias("latest")))
+    latest = (counts.groupBy("arrival_slot").agg(F.max("latest").alias("latest"))
+              .withColumn("stretch", F.floor(F.col("arrival_slot") / 10_000)))
+    clocks = ordering.running_max_before(latest, [], [F.col("arrival_slot")], "latest", "stretch", "clock").select("arrival_slot", "clock")
+    windowed = (counts.join(clocks, "arrival_slot").crossJoin(F.broadcast(counts.agg(F.max("latest").alias("end"))))
+                .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(FEED_WINDOWS.slides)))))
+    window_end = slot_time(F.col("slot") + F.col("step"), FEED_WINDOWS)
+    window_start = slot_time(F.col("slot") + F.col("step") - FEED_WINDOWS.slides, FEED_WINDOWS)
+    late = F.col("window_end") <= F.col("clock")
+    behind = F.floor((F.unix_micros("clock") - F.unix_micros("window_end")) / 1_000_000)
+    return (windowed.withColumns({"window_start": window_start, "window_end": window_end}).where("window_end <= end")
+            .groupBy("window_start", "window_end")
+            .agg(F.sum("n").alias("trips"), F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_trips"),
+                 F.coalesce(F.max(F.when(late, behind + 1)), F.lit(0)).cast("bigint").alias("allowance_secs")))

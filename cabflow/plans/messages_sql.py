@@ -63,3 +63,11 @@ PROFITABLE_AREAS_BY_ARRIVAL_SQL = _over_messages(A.PROFITABLE_AREAS_SQL, "arriva
 
 LATEST_SNAPSHOT_SINK_SQL = "SELECT * FROM (" + FREQUENT_ROUTES_STREAM_SQL + \
     ") WHERE window_end = (SELECT max(window_end) FROM (" + FREQUENT_ROUTES_STREAM_SQL + "))"
+
+STREAM_LATE_WINDOWS_SQL = _over_messages("WITH " + A.enriched_cte() + "," + A.windows_cte()) + """,
+batches AS (SELECT epoch_us(arrival_ts) // 5000000 AS b, max(dropoff_datetime) AS latest FROM grid GROUP BY 1),
+clocks AS (SELECT b, max(latest) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock FROM batches)
+SELECT window_start, window_end, count(*) AS trips, count(*) FILTER (WHERE window_end <= clock) AS late_trips,
+       COALESCE(1 + max((epoch_us(clock) - epoch_us(window_end)) // 1000000) FILTER (WHERE window_end <= clock), 0) AS allowance_secs
+FROM win JOIN clocks ON b = epoch_us(arrival_ts) // 5000000
+WHERE window_end <= (SELECT max(dropoff_datetime) FROM grid) GROUP BY 1, 2"""
