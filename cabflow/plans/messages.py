@@ -20,7 +20,7 @@ from cabflow.operators.windows import FEED_WINDOWS, Sliding, slot_number, slot_t
 from cabflow.plans.archive import area_markers_from, route_segments_from
 from cabflow.session import run_folder, use_utc
 from cabflow.sources.transport import read_message_stream, read_messages
-from cabflow.streaming import ingest
+from cabflow.streaming import ingest, live_maps
 from cabflow.streaming import sinks
 from cabflow.streaming import windowed as W
 from cabflow.streaming.ingest import REJECT_COLUMNS, TRIP_COLUMNS, StreamSettings
@@ -170,6 +170,16 @@ def consume_trip_feed(spark: SparkSession, folder: str, run: str | None = None)
     return result
 
 
+def refresh_live_maps(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Every refresh of the live maps of top routes and areas, up to the end of the log.
+
+    ``live_maps.keep_live_maps`` is the service that keeps running.
+    """
+    run_dir = run_folder(spark, "live_maps", run)
+    live_maps.start_live_maps(spark, folder, run_dir, every=None).awaitTermination()
+    return live_maps.refreshes(spark, run_dir)
+
+
 # ---------------------------------------------------------------- batch over the log
 
 def _valid_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,15 @@ SELECT window_start, window_end, count(*) AS trips, count(*) FILTER (WHERE windo
        COALESCE(1 + max((epoch_us(clock) - epoch_us(window_end)) // 1000000) FILTER (WHERE window_end <= clock), 0) AS allowance_secs
 FROM win JOIN clocks ON b = epoch_us(arrival_ts) // 5000000
 WHERE window_end <= (SELECT max(dropoff_datetime) FROM grid) GROUP BY 1, 2"""
+
+REFRESH_LIVE_MAPS_SQL = f"""
+WITH r AS ({FREQUENT_ROUTES_BY_ARRIVAL_SQL}), a AS ({PROFITABLE_AREAS_BY_ARRIVAL_SQL}),
+features AS (
+  SELECT window_end, 'routes' AS map_name, rank, route AS label, [pickup_lat, pickup_lng, dropoff_lat, dropoff_lng] AS position FROM r
+  UNION ALL SELECT window_end, 'areas', rank, area, [lat, lng] FROM a),
+due AS (SELECT DISTINCT window_end + to_seconds(5 * k) AS refresh_ts FROM r, range(2) s(k))
+SELECT refresh_ts, m.map_name, CAST(count(label) AS INTEGER) AS shown,
+       COALESCE(list(label ORDER BY rank) FILTER (WHERE label IS NOT NULL), []) AS labels,
+       COALESCE(list(position ORDER BY rank) FILTER (WHERE label IS NOT NULL), []) AS coordinates
+FROM due CROSS JOIN (VALUES ('routes'), ('areas')) m(map_name)
+LEFT JOIN features f ON f.window_end = refresh_ts AND f.map_name = m.map_name GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import compare
 from cabflow.plans import messages_sql
 from cabflow.sources.transport import read_message_stream
-from cabflow.streaming import ingest, windowed
+from cabflow.streaming import ingest, live_maps, windowed
 
 
 def _split_log(data_root, scratch, parts):
@@ -73,3 +73,26 @@ def test_log_stored_as_a_folder_is_read_whole_and_a_rerun_changes_nothing(spark,
     want = compare.duck_rows(compare.duck(os.path.join(data_root, "sf0.001")), messages_sql.FREQUENT_ROUTES_STREAM_SQL, cols)
     assert first == want
     assert run()[1] == first
+
+
+def test_live_maps_survive_a_failed_refresh_and_a_split_log(spark, data_root, scratch_dir, monkeypatch):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "trip_messages.parquet"))
+    stored, run_dir = os.path.join(scratch_dir, "trip_messages.parquet"), os.path.join(scratch_dir, "run")
+    source.where("part_no < 3").coalesce(1).write.parquet(stored)
+    draw, calls = live_maps.draw_maps, []
+
+    def fail_once(trips):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure")
+        return draw(trips)
+
+    monkeypatch.setattr(live_maps, "draw_maps", fail_once)
+    live_maps.keep_live_maps(spark, scratch_dir, run_dir, every=None, pause_secs=0)
+    # Later files bring other partitions of the same hours; the first of them fails once.
+    source.where("part_no >= 3").repartition(2, "part_no").write.mode("append").parquet(stored)
+    live_maps.keep_live_maps(spark, scratch_dir, run_dir, every=None, max_files_per_trigger=1, pause_secs=0)
+    cols, got = compare.spark_rows(live_maps.refreshes(spark, run_dir))
+    assert len(calls) == 4
+    assert got == compare.duck_rows(compare.duck(os.path.join(data_root, "sf0.001")), messages_sql.REFRESH_LIVE_MAPS_SQL, cols)
+    assert [r["shown"] for r in live_maps.live_maps(spark, run_dir).collect()] == [0, 0]
