@@ -15,22 +15,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
+STRETCHES = 64
 
 
 def with_numeric_bucket(df: DataFrame, key: Column, target_rows: int = DEFAULT_BUCKET_ROWS,
                         name: str = "_bucket") -> DataFrame:
     """Add a bucket number that is monotone in the numeric ``key``.
 
-    The bucket width is derived in-plan from a one-row summary (min, max,
-    count) joined as a broadcast, so that buckets hold about ``target_rows``
-    rows when keys are spread evenly.
+    The keys are first cut into stretches of about equally many rows, whose
+    borders are read from ``df`` at once, and each stretch into buckets of equal
+    width and about ``target_rows`` rows. So a key far off the others moves the
+    buckets of its own stretch only. Null keys are in the first bucket.
     """
-    stats = df.agg(F.min(key).alias("_kmin"), F.max(key).alias("_kmax"), F.count(F.lit(1)).alias("_kn"))
-    width = F.greatest(F.lit(1.0), (F.col("_kmax") - F.col("_kmin") + 1).cast("double")
-                       * target_rows / F.greatest(F.col("_kn"), F.lit(1)))
-    return (df.crossJoin(F.broadcast(stats))
-            .withColumn(name, F.floor((key - F.col("_kmin")).cast("double") / width))
-            .drop("_kmin", "_kmax", "_kn"))
+    shares = [i / STRETCHES for i in range(STRETCHES + 1)]
+    rows, borders = df.agg(F.count(key), F.percentile_approx(key, shares, 10_000)).first()
+    if not rows:
+        return df.withColumn(name, F.lit(0).cast("bigint"))
+    borders, pieces = F.lit(sorted(set(borders))), -(-rows // (STRETCHES * target_rows))
+    stretch = F.greatest(F.size(F.filter(borders, lambda b: b <= key)) - 1, F.lit(0))
+    low = F.get(borders, stretch)
+    width = F.coalesce(F.get(borders, stretch + 1) - low, F.lit(1)).cast("double")
+    piece = F.least(F.greatest(F.floor((key - low) * pieces / width), F.lit(0)), F.lit(pieces - 1))
+    return df.withColumn(name, stretch.cast("bigint") * pieces + (piece if pieces > 1 else 0))
 
 
 def running_max_before(df: DataFrame, partition: Sequence[str], order: Sequence[Column], value: str,

@@ -79,3 +79,14 @@ def test_bucketed_scans_equal_plain_windows(spark):
     cols = ["p", "o", "v", "mx", "pv", "sq"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
         map(tuple, plain.select(*cols).collect()), key=repr)
+
+
+def test_one_far_key_leaves_the_buckets_even(spark):
+    df = spark.range(10_000).unionAll(spark.createDataFrame([(10**15,), (None,)], "id bigint"))
+    for target in (1000, 20):
+        buckets = ordering.with_numeric_bucket(df, F.col("id"), target)
+        sizes = [r["count"] for r in buckets.groupBy("_bucket").count().collect()]
+        assert max(sizes) <= 400 and len(sizes) >= 10_000 / 400
+        before = F.lag("_bucket").over(Window.orderBy("id"))
+        assert buckets.withColumn("before", before).where("before > _bucket").count() == 0
+    assert ordering.with_numeric_bucket(df.limit(0), F.col("id")).columns == ["id", "_bucket"]
