@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from cabflow.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = 32
+#: Pieces that are decoded at once.
+SLICE_PIECES = 500_000
 ENCODING_SCHEMA = "doc_id bigint, sample int, pieces array<int>, log_probability double, inclusion double"
 
 
@@ -65,8 +68,25 @@ class Pieces:
             for shorter in range(1, length):
                 self.marks[ta.RangeKeys(data)(start, start + shorter) >> np.uint64(42)] |= 2
 
-    def decode(self, pieces: np.ndarray) -> str:
-        return b"".join([self.texts[i] for i in pieces]).decode(errors="replace")[1:]
+        self.size = np.array([len(x) for x in self.texts])
+        self.start = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(self.texts), dtype=np.uint8)
+
+    def decode(self, pieces: np.ndarray, first: np.ndarray) -> pa.Array:
+        """Texts of many encodings; encoding i has pieces first[i] to first[i + 1]."""
+        size = self.size[pieces]
+        end = np.concatenate(([0], np.cumsum(size)))
+        data = self.data[np.arange(end[-1]) + np.repeat(self.start[pieces] - end[:-1], size)]
+        # The first byte of a text is the space that encoding puts before it.
+        border = end[first]
+        keep = np.ones(len(data), dtype=bool)
+        keep[border[:-1][np.diff(border) > 0]] = False
+        offsets = np.concatenate(([0], np.cumsum(np.maximum(np.diff(border) - 1, 0)))).astype(np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[keep])])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # pieces that no text has
+            return pa.array([x.decode(errors="replace") for x in texts.to_pylist()], pa.string())
 
 
 class Lattice:
@@ -286,6 +306,29 @@ def _encode_slice(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds:
         yield rows, sample, lattice.piece[arcs[keep]], np.diff(first)[rows], log_p[rows], inclusion[rows]
 
 
+def _encode_batches(pieces: Pieces, batches: Iterator[pa.RecordBatch], samples: int) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+    """Encodings of all rows, slice by slice, with the rows' own texts beside them."""
+    for rows, data, offsets in ta.text_slices(batches):
+        seeds = ta.mix(rows.column("doc_id").fill_null(-1).to_numpy().astype(np.uint64) + np.uint64(7))
+        nulls = rows.column("text").is_null().to_numpy(zero_copy_only=False)
+        for text, sample, ids, lengths, log_p, inclusion in _encode_slice(pieces, data, offsets, seeds, samples):
+            first = pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), mask=np.append(nulls[text], False))
+            own = rows.select(["doc_id", "text"]).take(pa.array(text))
+            yield own.column("text"), pa.RecordBatch.from_arrays([
+                own.column("doc_id"), pa.array(np.full(len(text), sample, dtype=np.int32)),
+                pa.ListArray.from_arrays(first, pa.array(ids.astype(np.int32))), pa.array(log_p), pa.array(inclusion)],
+                names=["doc_id", "sample", "pieces", "log_probability", "inclusion"])
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _decode_column(pieces: Pieces, encoded: pa.Array) -> pa.Array:
+    texts = pieces.decode(encoded.flatten().to_numpy(), np.concatenate(([0], np.cumsum(_lengths(encoded)))))
+    return pc.if_else(encoded.is_null(), pa.scalar(None, pa.string()), texts)
+
+
 def encode_texts(documents: DataFrame, model_file: str, samples: int = 2) -> DataFrame:
     """Up to ``samples`` different encodings of every row of ``documents`` (doc_id, text).
 
@@ -301,15 +344,8 @@ def encode_texts(documents: DataFrame, model_file: str, samples: int = 2) -> Dat
     shared = documents.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in ta.text_slices(batches):
-            seeds = ta.mix(rows.column("doc_id").fill_null(-1).to_numpy().astype(np.uint64) + np.uint64(7))
-            nulls = rows.column("text").is_null().to_numpy(zero_copy_only=False)
-            for text, sample, pieces, lengths, log_p, inclusion in _encode_slice(shared.value, data, offsets, seeds, samples):
-                first = pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), mask=np.append(nulls[text], False))
-                yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id").take(pa.array(text)), pa.array(np.full(len(text), sample, dtype=np.int32)),
-                    pa.ListArray.from_arrays(first, pa.array(pieces.astype(np.int32))), pa.array(log_p), pa.array(inclusion)],
-                    names=["doc_id", "sample", "pieces", "log_probability", "inclusion"])
+        for _, encoded in _encode_batches(shared.value, batches, samples):
+            yield encoded
 
     return documents.select("doc_id", "text").mapInArrow(encode, ENCODING_SCHEMA)
 
@@ -321,17 +357,34 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x is None else shared.value.decode(x) for x in batch.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+            row, ends = 0, np.cumsum(_lengths(batch.column("pieces")))
+            while row < batch.num_rows:
+                stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE_PIECES, "right")))
+                rows, row = batch.slice(row, stop - row), stop
+                yield pa.RecordBatch.from_arrays([*rows.columns, _decode_column(shared.value, rows.column("pieces"))], names=[*rows.schema.names, "text"])
 
     return encoded.mapInArrow(decode, encoded.withColumn("text", F.lit(None).cast("string")).schema)
 
 
+def encode_and_decode(documents: DataFrame, model_file: str, samples: int = 2) -> DataFrame:
+    """What ``encode_texts`` gives, each encoding with the text decoded from its pieces and ``restored``: whether that
+    is the row's own text. Both steps run in one pass, so pieces need not leave the task in between."""
+    shared = documents.sparkSession.sparkContext.broadcast(Pieces(model_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, encoded in _encode_batches(shared.value, batches, samples):
+            texts = _decode_column(shared.value, encoded.column("pieces"))
+            restored = pc.or_(pc.fill_null(pc.equal(texts, own), False), pc.and_(texts.is_null(), own.is_null()))
+            yield pa.RecordBatch.from_arrays([*encoded.columns, texts, restored], names=[*encoded.schema.names, "text", "restored"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, f"{ENCODING_SCHEMA}, text string, restored boolean")
+
+
 def default_model_file() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled encodings of every document of the corpus."""
-    return encode_texts(read_table(spark, folder, "documents"), default_model_file())
+    """Two sampled encodings of every document of the corpus, with the text that each decodes to."""
+    return encode_and_decode(read_table(spark, folder, "documents"), default_model_file())

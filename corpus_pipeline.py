@@ -2,7 +2,8 @@
 
 Five stages, each on all documents that the one before kept: quality rules,
 removal of repeated lines, one document of each near-duplicate group, removal
-of documents that hold benchmark items, and sampled subword encodings.
+of documents that hold benchmark items, and sampled subword encodings with the
+text that each decodes to.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Subword encodings of the documents."""
-    return subwords.encode_texts(docs, subwords.default_model_file())
+    """Subword encodings of the documents, with the text that each decodes to."""
+    return subwords.encode_and_decode(docs, subwords.default_model_file())
 
 
 STAGES = [

@@ -87,6 +87,17 @@ def test_encodings_differ_and_decode_to_the_text(spark):
     assert all(library.decode(r.pieces) == r.text for r in rows if r.text and "▁" not in r.text)
 
 
+def test_every_document_is_decoded_and_compared(spark, scratch_dir):
+    docs = documents(spark, odd_texts() + ["a  b\n c ", "€中▁ 漢字"])
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = subwords.document_encodings(spark, scratch_dir).collect()
+    assert {r.doc_id for r in rows} == set(texts) and all(r.restored and r.text == texts[r.doc_id] for r in rows)
+    pieces = subwords.Pieces(subwords.default_model_file())
+    half = pieces.byte_id[[32, 0xC3]]
+    assert pieces.decode(np.concatenate((half, half[:1])), np.array([0, 2, 2, 3])).to_pylist() == ["\ufffd", "", ""]
+
+
 def test_samples_follow_the_probabilities_without_replacement():
     pieces, n = subwords.Pieces(subwords.default_model_file()), 20000
     data = np.frombuffer(b"the cat" * n, dtype=np.uint8)
@@ -110,3 +121,4 @@ def test_pipeline_keeps_clean_documents_once(spark, scratch_dir):
     # The copy lost its only line to the first document, so its encoding is empty.
     assert sorted(r.doc_id for r in found if r.pieces) == sorted([*range(60)] * 2)
     assert {r.doc_id for r in found if not r.pieces} == {60}
+    assert all(r.restored and r.text == ("" if r.doc_id == 60 else texts[r.doc_id]) for r in found)
