@@ -5,7 +5,8 @@ overlapping passages, and every passage is a query against the index. The
 search is exact: an item is scored only if the passage holds one of the terms
 without which the item cannot reach its threshold, and a block of items only
 if the block's largest term weights can reach it (block-max WAND). What is
-retrieved is then verified by the overlap of question and answer.
+retrieved is then verified by the overlap of the whole item, or of question and
+answer each where answers are given.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ class ItemIndex:
     """BM25 weights of test items as postings with a maximum per block of items.
 
     ``threshold`` is the share of an item's own score (all its terms present)
-    that a passage must reach. The last third of an item's words counts as its
-    answer unless answers are given apart.
+    that a passage must reach. An item without an answer is all question.
     """
 
     def __init__(self, items: list[tuple[int, str, str | None]], threshold: float = 0.6, k1: float = 1.2, b: float = 0.75):
@@ -41,7 +41,7 @@ class ItemIndex:
             if len(words):
                 self.item_ids.append(item_id)
                 self.words.append(words)
-                self.n_question.append(len(question) if answer else len(words) - len(words) // 3)
+                self.n_question.append(len(question))
         n = len(self.words)
         lengths = np.array([len(w) for w in self.words], dtype=float)
         self.window = 2 * int(lengths.max(initial=SHINGLE))
@@ -92,7 +92,7 @@ class ItemIndex:
         return [(int(i), float(score[i])) for i in np.flatnonzero(score >= self.needed)]
 
     def overlap(self, item: int, passage: np.ndarray) -> tuple[float, float]:
-        """Shares of question and of answer words that lie in a five-word shingle the passage has too."""
+        """Shares of question and of answer words that lie in a five-word shingle the passage has too; 1 for a part without words."""
         words = self.words[item]
         size = min(SHINGLE, len(words))
         there = {x.tobytes() for x in np.lib.stride_tricks.sliding_window_view(passage, size)} if len(passage) >= size else set()
