@@ -1,8 +1,8 @@
 """Language identification with n-gram filters that hold a bit per language.
 
-A Bloom filter whose slots are 64-bit masks answers, for each n-gram of a
-text, which of up to 64 languages contain it: the masks of its slots, combined
-by AND. The n-grams found per language are counted, the share that a filter of
+A Bloom filter whose slots are bit masks answers, for each n-gram of a text,
+which languages contain it: the masks of its slots, combined by AND. A mask has
+as many 64-bit words as the number of languages needs. The n-grams found per language are counted, the share that a filter of
 that fill lets through by chance is taken off, and the largest count decides.
 """
 
@@ -19,7 +19,7 @@ from cabflow.llm import text_arrays as ta
 from cabflow.sources.tables import read_table
 
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 _HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 #: Letters, folded to lower case; every other ASCII byte becomes a space.
@@ -67,20 +67,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageFilter:
-    """The fitted masks, their languages (most frequent first) and each language's share of chance hits."""
+    """The fitted masks (a row per mask word, a column per slot), their languages (most frequent first) and each language's share of chance hits."""
 
     def __init__(self, languages: list[str], masks: np.ndarray):
         self.languages, self.masks = languages, masks
-        self.bits = len(masks).bit_length() - 1
-        self.chance = np.array([((masks >> np.uint64(i)) & np.uint64(1)).mean() ** len(_HASHES) for i in range(len(languages))])
+        self.bits = masks.shape[1].bit_length() - 1
+        self.chance = np.array([((masks[i // WORD_BITS] >> np.uint64(i % WORD_BITS)) & np.uint64(1)).mean() ** len(_HASHES) for i in range(len(languages))])
 
     def hits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Corrected number of n-grams of each text that each language contains."""
         grams, first = _grams(data, offsets)
-        found = np.bitwise_and.reduce([self.masks[s] for s in _slots(grams, self.bits)])
+        slots = _slots(grams, self.bits)
         n, out = np.diff(first), np.zeros((len(first) - 1, len(self.languages)))
         for i in range(len(self.languages)):
-            running = np.concatenate(([0], np.cumsum((found >> np.uint64(i)) & np.uint64(1), dtype=np.int64)))
+            if i % WORD_BITS == 0:
+                found = np.bitwise_and.reduce([self.masks[i // WORD_BITS][s] for s in slots])
+            running = np.concatenate(([0], np.cumsum((found >> np.uint64(i % WORD_BITS)) & np.uint64(1), dtype=np.int64)))
             out[:, i] = (running[first[1:]] - running[first[:-1]] - n * self.chance[i]) / max(1 - self.chance[i], 1e-9)
         return np.maximum(out, 0)
 
@@ -90,30 +92,28 @@ def fit_languages(samples: DataFrame, bits: int = 20, min_count: int = 3, min_ra
 
     A language contains an n-gram that it uses ``min_count`` times or more, at
     ``min_ratio`` or more of the rate of the language that uses it most. The
-    filter has 2**bits masks of 8 bytes whatever the corpus, which is also the
-    most that reaches the Spark driver.
+    filter has 2**bits masks of 8 bytes for every 64 languages whatever the size
+    of the corpus, which is also the most that reaches the Spark driver.
     """
     counts = (samples.where("lang is not null and text is not null").select("lang", "text")
               .mapInArrow(_count_grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    masks = np.zeros(1 << bits, dtype=np.uint64)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").collect()
+    masks = np.zeros((max(1, -(-len(totals) // WORD_BITS)), 1 << bits), dtype=np.uint64)
     if totals:
-        number = F.create_map(*[F.lit(x) for i, r in enumerate(totals) for x in (r.lang, i)])[F.col("lang")]
-        total = F.create_map(*[F.lit(x) for r in totals for x in (r.lang, r.total)])[F.col("lang")]
-        known = (counts.select("gram", "n", number.alias("i"), (F.col("n") / total).alias("rate"))
+        numbers = samples.sparkSession.createDataFrame([(r.lang, i, r.total) for i, r in enumerate(totals)], "lang string, i int, total bigint")
+        known = (counts.join(F.broadcast(numbers), "lang").select("gram", "n", "i", (F.col("n") / F.col("total")).alias("rate"))
                  .withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
                  .where((F.col("n") >= min_count) & (F.col("rate") >= min_ratio * F.col("top"))))
 
         def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for s in _slots(batch.column("gram").to_numpy(), bits):
-                    yield pa.RecordBatch.from_arrays([pa.array(s), batch.column("mask")], names=["slot", "mask"])
+                    yield pa.RecordBatch.from_arrays([pa.array(s), batch.column("word"), batch.column("mask")], names=["slot", "word", "mask"])
 
-        filled = (known.select("gram", F.expr("shiftleft(1L, i)").alias("mask")).mapInArrow(slots, "slot bigint, mask bigint")
-                  .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())
-        masks[filled.column("slot").to_numpy()] = filled.column("mask").to_numpy().astype(np.uint64)
+        filled = (known.select("gram", F.expr(f"i div {WORD_BITS}").alias("word"), F.expr(f"shiftleft(1L, i % {WORD_BITS})").alias("mask"))
+                  .mapInArrow(slots, "slot bigint, word bigint, mask bigint")
+                  .groupBy("slot", "word").agg(F.bit_or("mask").alias("mask")).toArrow())
+        masks[filled.column("word").to_numpy(), filled.column("slot").to_numpy()] = filled.column("mask").to_numpy().astype(np.uint64)
     return LanguageFilter([r.lang for r in totals], masks)
 
 
