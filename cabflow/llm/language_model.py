@@ -106,7 +106,7 @@ def _scores(order: int, total: int, distinct: int):
     return score
 
 
-def score_texts(spark: SparkSession, documents: DataFrame, learn: Column, order: int = 2, block_documents: int = 2000) -> DataFrame:
+def score_texts(spark: SparkSession, documents: DataFrame, learn: Column, order: int = 3, block_documents: int = 2000) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) with n-grams counted over the rows where ``learn`` holds.
 
     Tokens are words in lower case, cut at ASCII white space, and one end token
