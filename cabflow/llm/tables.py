@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.session import run_folder
@@ -13,3 +14,8 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def first_row_number() -> int:
+    """In a task: the first of 2**33 row numbers that no other task of the same stage gives."""
+    return TaskContext.get().partitionId() << 33
