@@ -19,21 +19,6 @@ from cabflow.operators.ranking import top_k
 AREA_COLUMNS = ["area", "lat", "lng", "empty_taxis", "median_profit", "profitability"]
 
 
-def exact_lower_median(col: str) -> Column:
-    """The ceil(n/2)-th smallest non-null value (NaN above all numbers).
-
-    ``percentile_disc`` keeps a value -> count map per group, which merges
-    map-side, so a hot cell is summarised before the shuffle.
-    """
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
-
-
-def approx_median(col: str, accuracy: int = 10000) -> Column:
-    """Approximate median by percentile_approx at its default accuracy, within a rank
-    error of ceil(n / accuracy)."""
-    return F.percentile_approx(F.col(col), 0.5, accuracy)
-
-
 def trip_sides(trips: DataFrame, keys: Sequence[str], rep_order: Column | str = "trip_id") -> DataFrame:
     """One pickup row and one drop-off row per trip."""
     rep = F.col(rep_order) if isinstance(rep_order, str) else rep_order
@@ -67,30 +52,37 @@ def histogram_lower_median(values: DataFrame, keys: Sequence[str], value: str, o
             .groupBy(*keys).agg(F.min(value).alias(out)))
 
 
-def area_stats(trips: DataFrame, keys: Sequence[str], rep_order: Column | str = "trip_id",
-               median: str | None = "exact", with_position: bool = True) -> DataFrame:
-    """Per (keys, area): pickups, dropoffs, and optionally median_profit and lat/lng.
+def area_panes(trips: DataFrame, keys: Sequence[str] = ("slot",), rep_order: Column | str = "trip_id") -> DataFrame:
+    """Histogram of the trips' sides per (keys, area): how many pickups had each profit, and how many drop-offs
+    there were (``n``), with order and position of the first pickup of each. Panes can be merged."""
+    return trip_sides(trips, keys, rep_order).groupBy(*keys, "area", "is_pickup", "profit").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rep").alias("first"), F.min_by("lat", "rep").alias("lat"), F.min_by("lng", "rep").alias("lng"))
 
-    ``median`` is "exact" (lower median), "approx" or None (not computed).
-    On a batch frame the exact median comes from a value histogram; a
-    streaming aggregation keeps ``percentile_disc`` in its state.
-    """
-    sides = trip_sides(trips, keys, rep_order)
-    aggs = [F.count_if(F.col("is_pickup")).alias("pickups"),
-            F.count_if(~F.col("is_pickup")).alias("dropoffs")]
-    if median == "exact" and trips.isStreaming:
-        aggs.append(exact_lower_median("profit").alias("median_profit"))
-    elif median == "approx":
-        aggs.append(approx_median("profit").alias("median_profit"))
+
+def merge_area_panes(panes: DataFrame, keys: Sequence[str], median: bool = True, with_position: bool = True) -> DataFrame:
+    """Per (keys, area): pickups, dropoffs, and optionally median_profit (the lower median) and lat/lng."""
+    count = lambda side: F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0))
+    aggs = [count(F.col("is_pickup")).alias("pickups"), count(~F.col("is_pickup")).alias("dropoffs")]
     if with_position:
-        aggs += [F.min_by("lat", "rep").alias("lat"), F.min_by("lng", "rep").alias("lng")]
-    stats = sides.groupBy(*keys, "area").agg(*aggs)
-    if median == "exact" and not trips.isStreaming:
-        medians = histogram_lower_median(sides.where(F.col("is_pickup")), [*keys, "area"], "profit", "median_profit")
+        aggs += [F.min_by("lat", "first").alias("lat"), F.min_by("lng", "first").alias("lng")]
+    stats = panes.groupBy(*keys, "area").agg(*aggs)
+    if median:
+        medians = histogram_lower_median(panes.where("is_pickup"), [*keys, "area"], "profit", "median_profit", weight="n")
         stats = stats.join(medians, [*keys, "area"], "left")
     return stats
 
 
+def area_stats(trips: DataFrame, keys: Sequence[str], rep_order: Column | str = "trip_id", median: bool = True,
+               with_position: bool = True) -> DataFrame:
+    """``merge_area_panes`` straight from trips."""
+    return merge_area_panes(area_panes(trips, keys, rep_order), keys, median, with_position)
+
+
+def approximate_medians(trips: DataFrame, keys: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """median_profit per (keys, pickup cell) within a rank error of ceil(n / accuracy)."""
+    return trips.groupBy(*keys, F.col("start_cell_id").alias("area")).agg(F.percentile_approx("fare_plus_tip", 0.5, accuracy).alias("median_profit"))
+
+
 def with_profitability(stats: DataFrame) -> DataFrame:
     """Candidates (a pickup and a drop-off) with empty taxis and profitability.
 

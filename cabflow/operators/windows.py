@@ -3,8 +3,10 @@
 Windows are epoch-aligned and half-open: a row with time t is in
 [start, start + length) for every start that is a multiple of the slide,
 so with 30-minute windows sliding by 5 minutes each row lands in six.
-Spark plans this as one Expand, fused into the same code-generated stage
-as the scan and the partial aggregation that follows.
+
+Windows begin and end where slides do. So aggregates are first made once per
+slide (a pane), and each window then merges its panes: only summaries are
+multiplied, never trips.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ class Sliding:
     length: str = "30 minutes"
     slide: str = "5 minutes"
 
+    @property
+    def slide_micros(self) -> int:
+        return _micros(self.slide)
+
     @property
     def slides(self) -> int:
         """Windows that hold a row, if the slide divides the length."""
@@ -45,13 +51,22 @@ def _micros(interval: str) -> int:
 
 
 def slot_number(time_col: str, spec: Sliding = ARCHIVE_WINDOWS) -> Column:
-    """Number of the slide that holds a time, counted from the epoch. Windows begin and end where slides do."""
-    return F.floor(F.unix_micros(F.col(time_col)) / _micros(spec.slide))
+    """Number of the slide that holds a time, counted from the epoch."""
+    time, slide = f"unix_micros(`{time_col}`)", _micros(spec.slide)
+    return F.expr(f"({time} - pmod({time}, {slide})) div {slide}")
+
+
+def over_windows(panes: DataFrame, spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
+    """Rows with a ``slot``, once per window that holds it: flat ``window_start`` and ``window_end`` instead of ``slot``."""
+    first = F.explode(F.sequence(F.col("slot") - (spec.slides - 1), F.col("slot")))
+    return (panes.withColumn("_first", first)
+            .withColumns({"window_start": slot_time("_first", spec), "window_end": slot_time(F.col("_first") + spec.slides, spec)})
+            .drop("slot", "_first"))
 
 
 def slot_time(slot: Column | str, spec: Sliding = ARCHIVE_WINDOWS) -> Column:
     """Time at which a slide begins."""
-    return F.timestamp_micros((F.col(slot) if isinstance(slot, str) else slot) * _micros(spec.slide))
+    return F.timestamp_micros((F.col(slot) if isinstance(slot, str) else slot).cast("bigint") * _micros(spec.slide))
 
 
 def with_window_bounds(df: DataFrame, time_col: str, spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:

@@ -7,12 +7,12 @@ lines, ingested files and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators import areas, enrich, routes
 from cabflow.operators.outputs import line_string_geojson, point_geojson
-from cabflow.operators.windows import ARCHIVE_WINDOWS, DAY_WINDOWS, WINDOW_KEYS, Sliding, with_window_bounds
+from cabflow.operators.windows import ARCHIVE_WINDOWS, DAY_WINDOWS, WINDOW_KEYS, Sliding, over_windows, slot_number, with_window_bounds
 from cabflow.session import use_utc
 from cabflow.sources.tables import read_table
 
@@ -33,22 +33,35 @@ def windowed_in_grid(trip_df: DataFrame, time_col: str = "dropoff_datetime",
     return with_window_bounds(enrich.in_grid_trips(trip_df), time_col, spec)
 
 
+def slotted_in_grid(trip_df: DataFrame, time_col: str = "dropoff_datetime", spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
+    """In-grid trips with the number of the slide (``slot``) that holds the drop-off."""
+    return enrich.in_grid_trips(trip_df).withColumn("slot", slot_number(time_col, spec))
+
+
+def route_counts_from(trip_df: DataFrame, rep_order: Column | str = "trip_id", time_col: str = "dropoff_datetime",
+                      spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
+    panes = routes.route_panes(slotted_in_grid(trip_df, time_col, spec), rep_order)
+    return routes.merge_route_panes(over_windows(panes, spec), WINDOW_KEYS)
+
+
 def frequent_routes_from(trip_df: DataFrame, rep_order: Column | str = "trip_id", k: int = 10,
                          time_col: str = "dropoff_datetime", spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
-    counts = routes.route_counts(windowed_in_grid(trip_df, time_col, spec), WINDOW_KEYS, rep_order)
-    return routes.rank_routes(counts, WINDOW_KEYS, k)
+    return routes.rank_routes(route_counts_from(trip_df, rep_order, time_col, spec), WINDOW_KEYS, k)
 
 
-def area_profitability_from(trip_df: DataFrame, rep_order: Column | str = "trip_id", median: str = "exact",
+def area_profitability_from(trip_df: DataFrame, rep_order: Column | str = "trip_id", approximate: bool = False,
                             time_col: str = "dropoff_datetime", spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
-    stats = areas.area_stats(windowed_in_grid(trip_df, time_col, spec), WINDOW_KEYS, rep_order, median)
+    slotted = slotted_in_grid(trip_df, time_col, spec)
+    stats = areas.merge_area_panes(over_windows(areas.area_panes(slotted, rep_order=rep_order), spec), WINDOW_KEYS, median=not approximate)
+    if approximate:
+        stats = stats.join(areas.approximate_medians(over_windows(slotted, spec), WINDOW_KEYS), [*WINDOW_KEYS, "area"], "left")
     return areas.with_profitability(stats)
 
 
 def profitable_areas_from(trip_df: DataFrame, rep_order: Column | str = "trip_id", k: int = 10,
-                          median: str = "exact", time_col: str = "dropoff_datetime",
+                          approximate: bool = False, time_col: str = "dropoff_datetime",
                           spec: Sliding = ARCHIVE_WINDOWS) -> DataFrame:
-    cands = area_profitability_from(trip_df, rep_order, median, time_col, spec)
+    cands = area_profitability_from(trip_df, rep_order, approximate, time_col, spec)
     return areas.rank_areas(cands, WINDOW_KEYS, k)
 
 
@@ -79,9 +92,9 @@ def trip_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per window: in-grid trips and distinct routes, pickup cells, drop-off cells."""
-    w = windowed_in_grid(trips(spark, folder))
-    return w.groupBy(*WINDOW_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"),
+    panes = slotted_in_grid(trips(spark, folder)).groupBy("slot", "route", "start_cell_id", "end_cell_id").agg(F.count(F.lit(1)).alias("n"))
+    return over_windows(panes).groupBy(*WINDOW_KEYS).agg(
+        F.sum("n").alias("trips"),
         F.count_distinct("route").alias("routes"),
         F.count_distinct("start_cell_id").alias("pickup_cells"),
         F.count_distinct("end_cell_id").alias("dropoff_cells"))
@@ -89,7 +102,7 @@ def window_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per route and window, with the first trip's coordinates."""
-    return routes.route_counts(windowed_in_grid(trips(spark, folder)), WINDOW_KEYS)
+    return route_counts_from(trips(spark, folder))
 
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,41 +122,43 @@ def route_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per start cell in every window."""
-    w = windowed_in_grid(trips(spark, folder))
-    return w.groupBy(*WINDOW_KEYS, F.col("start_cell_id").alias("area")).agg(F.count(F.lit(1)).alias("pickups"))
+    panes = slotted_in_grid(trips(spark, folder)).groupBy("slot", F.col("start_cell_id").alias("area")).agg(F.count(F.lit(1)).alias("n"))
+    return over_windows(panes).groupBy(*WINDOW_KEYS, "area").agg(F.sum("n").alias("pickups"))
 
 
 def area_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Per window and drop-off cell: drop-offs, pickups and the net empty taxis."""
-    stats = areas.area_stats(windowed_in_grid(trips(spark, folder)), WINDOW_KEYS, median=None, with_position=False)
+    panes = areas.area_panes(slotted_in_grid(trips(spark, folder)).withColumn("fare_plus_tip", F.lit(None).cast("double")))
+    stats = areas.merge_area_panes(over_windows(panes), WINDOW_KEYS, median=False, with_position=False)
     return (stats.where(F.col("dropoffs") > 0)
             .select(*WINDOW_KEYS, "area", "dropoffs", "pickups",
                     (F.col("dropoffs") - F.col("pickups")).alias("empty_taxis")))
 
 
-def _area_medians(spark: SparkSession, folder: str, median: str) -> DataFrame:
-    w = windowed_in_grid(trips(spark, folder))
-    rep = F.col("trip_id")
-    keys = [*WINDOW_KEYS, "area"]
-    pickups = w.withColumn("area", F.col("start_cell_id"))
-    aggs = [F.min_by("pickup_latitude", rep).alias("lat"), F.min_by("pickup_longitude", rep).alias("lng"),
-            F.count(F.lit(1)).alias("trips")]
-    if median == "approx":
-        return pickups.groupBy(*keys).agg(*aggs, areas.approx_median("fare_plus_tip").alias("median_profit"))
-    medians = areas.histogram_lower_median(pickups, keys, "fare_plus_tip", "median_profit")
-    return (pickups.groupBy(*keys).agg(*aggs).join(medians, keys, "left")
-            .select(*keys, "lat", "lng", "trips", "median_profit"))
+def _area_medians(spark: SparkSession, folder: str, approximate: bool) -> DataFrame:
+    slotted, keys = slotted_in_grid(trips(spark, folder)), [*WINDOW_KEYS, "area"]
+    panes = over_windows(areas.area_panes(slotted).where("is_pickup"))
+    stats = areas.merge_area_panes(panes, WINDOW_KEYS, median=not approximate)
+    if approximate:
+        stats = stats.join(areas.approximate_medians(over_windows(slotted), WINDOW_KEYS), keys, "left")
+    return stats.select(*keys, "lat", "lng", F.col("pickups").alias("trips"), "median_profit")
 
 
 def area_median_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lower median of fare + tip per pickup cell and window."""
-    return _area_medians(spark, folder, "exact")
+    return _area_medians(spark, folder, approximate=False)
 
 
 def area_median_profit_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median of fare + tip per pickup cell and window (rank error
     at most ceil(n / 10000))."""
-    return _area_medians(spark, folder, "approx")
+    return _area_medians(spark, folder, approximate=True)
+
+
+def areas_north_to_south(spark: SparkSession, folder: str) -> DataFrame:
+    """The pickup cells of every window, numbered from north to south, with their median profit."""
+    order = Window.partitionBy(*WINDOW_KEYS).orderBy(F.col("lat").desc(), "area")
+    return area_median_profit(spark, folder).select(*WINDOW_KEYS, F.row_number().over(order).alias("position"), "area", "lat", "lng", "median_profit")
 
 
 def area_profitability(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +173,8 @@ def profitable_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profitable_areas_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As profitable_areas, with the approximate median (percentile_approx, default accuracy)."""
-    return profitable_areas_from(trips(spark, folder), median="approx")
+    """As profitable_areas, with approximate medians."""
+    return profitable_areas_from(trips(spark, folder), approximate=True)
 
 
 def area_markers_from(ranked: DataFrame) -> DataFrame:
@@ -179,7 +194,7 @@ def top_routes_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_census_from(trip_df: DataFrame) -> DataFrame:
-    stats = areas.area_stats(enrich.in_grid_trips(trip_df), [], median="exact", with_position=False)
+    stats = areas.area_stats(enrich.in_grid_trips(trip_df), [], with_position=False)
     return stats.select("area", "pickups", "dropoffs",
                         (F.col("dropoffs") - F.col("pickups")).alias("empty_taxis"), "median_profit")
 
@@ -191,7 +206,7 @@ def cell_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_areas_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most profitable cells over the whole archive."""
-    stats = areas.area_stats(enrich.in_grid_trips(trips(spark, folder)), [], median="exact")
+    stats = areas.area_stats(enrich.in_grid_trips(trips(spark, folder)), [])
     return areas.rank_areas(areas.with_profitability(stats), [], 10)
 
 

@@ -156,6 +156,10 @@ FROM ends e LEFT JOIN starts s ON e.window_start = s.window_start AND e.area = s
 AREA_MEDIAN_PROFIT_SQL = _with(enriched_cte(), windows_cte(), _AREA_SIDES) + """
 SELECT window_start, window_end, area, lat, lng, pickups AS trips, median_profit FROM starts"""
 
+AREAS_NORTH_TO_SOUTH_SQL = _with(enriched_cte(), windows_cte(), _AREA_SIDES) + """
+SELECT window_start, window_end, row_number() OVER (PARTITION BY window_start ORDER BY lat DESC, area) AS position,
+       area, lat, lng, median_profit FROM starts"""
+
 AREA_PROFITABILITY_SQL = _with(enriched_cte(), windows_cte(), _AREA_SIDES) + """
 SELECT window_start, window_end, area, lat, lng, empty_taxis, median_profit, profitability FROM cand"""
 

@@ -10,9 +10,11 @@ anew. Batch queries read the log as a table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.operators import ordering
 from cabflow.operators.outputs import line_string_geojson, point_geojson
@@ -24,18 +26,24 @@ from cabflow.streaming import ingest, live_maps
 from cabflow.streaming import sinks
 from cabflow.streaming import windowed as W
 from cabflow.streaming.ingest import REJECT_COLUMNS, TRIP_COLUMNS, StreamSettings
+from cabflow.streaming.tables import newest_versions
 
 SETTINGS = StreamSettings()
 
 
-def parse_log(spark: SparkSession, folder: str, job: str, run: str | None = None,
-              settings: StreamSettings = SETTINGS) -> str:
-    """Parse what the run has not read of the log yet into its folder; return the folder."""
+def read_log(spark: SparkSession, folder: str, name: str, run: str | None = None, jobs: Sequence[W.WindowJob] = (),
+             on_rows: Callable[[str], dict[str, W.OnRows]] | None = None) -> tuple[str, list[DataFrame]]:
+    """Take what the run has not read of the log yet through ``jobs``, up to the end of the log.
+
+    Returns the run's folder and the results of the jobs. ``on_rows`` gets the
+    folder and gives a function per job for the rows it publishes.
+    """
     use_utc(spark)
-    run_dir = run_folder(spark, job, run)
-    stream = read_message_stream(spark, folder, max_files_per_trigger=settings.max_files_per_trigger)
-    ingest.start_parse_stream(spark, stream, run_dir, settings).awaitTermination()
-    return run_dir
+    run_dir = run_folder(spark, name, run)
+    hooks = on_rows(run_dir) if on_rows else None
+    stream = read_message_stream(spark, folder, max_files_per_trigger=SETTINGS.max_files_per_trigger)
+    W.start_windows(spark, stream, run_dir, jobs, SETTINGS, hooks).awaitTermination()
+    return run_dir, W.end_log(spark, run_dir, jobs, SETTINGS, hooks)
 
 
 # ---------------------------------------------------------------- streams
@@ -43,92 +51,70 @@ def parse_log(spark: SparkSession, folder: str, job: str, run: str | None = None
 def message_source(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Distinct messages of the log, read as a stream from the earliest offset.
 
-    Each micro-batch also records the last offset read per partition under
-    ``offsets/``; the checkpoint lets a restart continue after it.
+    The run remembers the offsets it has read per partition, so a restart
+    continues after them.
     """
-    use_utc(spark)
-    run_dir = run_folder(spark, "message_source", run)
-    out = os.path.join(run_dir, "messages")
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(os.path.join(out, tag))
-        (batch.groupBy("part_no").agg(F.max("msg_offset").alias("last_offset"))
-         .write.mode("overwrite").parquet(os.path.join(run_dir, "offsets", tag)))
-
-    distinct = ingest.distinct_messages(read_message_stream(spark, folder), SETTINGS)
-    (distinct.writeStream.foreachBatch(each_batch).outputMode("append")
-     .option("checkpointLocation", os.path.join(run_dir, "checkpoints", "messages"))
-     .trigger(availableNow=True).start().awaitTermination())
-    return (spark.read.schema("part_no int, msg_offset bigint, arrival_ts timestamp, msg_key string, "
-                              "msg_value string").parquet(out)
-            .select("part_no", "msg_offset", "arrival_ts", "msg_key", "msg_value"))
+    run_dir, _ = read_log(spark, folder, "message_source", run)
+    return ingest.read_parsed(spark, run_dir).select("part_no", "msg_offset", "arrival_ts", "msg_key", "msg_value")
 
 
 def stream_trip_ingest(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Distinct messages with a valid trip line, parsed and enriched, appended per micro-batch."""
-    run_dir = parse_log(spark, folder, "stream_trip_ingest", run)
+    run_dir, _ = read_log(spark, folder, "stream_trip_ingest", run)
     return ingest.accepted(ingest.read_parsed(spark, run_dir)).select(*TRIP_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Quarantine of distinct messages whose value is missing, short or not a valid trip line."""
-    run_dir = parse_log(spark, folder, "stream_rejects", run)
+    run_dir, _ = read_log(spark, folder, "stream_rejects", run)
     return ingest.rejected(ingest.read_parsed(spark, run_dir)).select(*REJECT_COLUMNS)
 
 
 def windowed_route_counts_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Trips per route in every 30-second feed window, each window written once when it closes."""
-    run_dir = parse_log(spark, folder, "windowed_route_counts_stream", run)
-    return W.run_window_job(spark, run_dir, W.ROUTE_COUNTS_JOB, SETTINGS)
+    """Trips per route in every 30-second feed window, published when it closes."""
+    return read_log(spark, folder, "windowed_route_counts_stream", run, [W.ROUTE_COUNTS_JOB])[1][0]
 
 
 def windowed_area_stats_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Pickups, drop-offs and exact median profit per feed window and cell, in one stateful pass."""
-    run_dir = parse_log(spark, folder, "windowed_area_stats_stream", run)
-    return W.run_window_job(spark, run_dir, W.AREA_STATS_JOB, SETTINGS)
+    """Pickups, drop-offs and exact median profit per feed window and cell, from one histogram per slide."""
+    return read_log(spark, folder, "windowed_area_stats_stream", run, [W.AREA_STATS_JOB])[1][0]
 
 
-def _with_features(spark: SparkSession, run_dir: str, job: W.WindowJob, to_features) -> DataFrame:
-    features = os.path.join(run_dir, f"{job.name}_features")
-    result = W.run_window_job(spark, run_dir, job, SETTINGS,
-                              on_rows=lambda rows, tag: sinks.write_features(rows, features, tag, to_features))
-    return result
+def _with_features(job: W.WindowJob, to_features: Callable[[DataFrame], DataFrame]) -> Callable[[str], dict[str, W.OnRows]]:
+    return lambda run_dir: {job.name: lambda rows, version: sinks.write_features(
+        rows, os.path.join(run_dir, f"{job.name}_features"), version, to_features)}
 
 
 def frequent_routes_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 routes per 30-second feed window, ranked as each window closes,
     with map line segments published beside them."""
-    run_dir = parse_log(spark, folder, "frequent_routes_stream", run)
-    return _with_features(spark, run_dir, W.FREQUENT_ROUTES_JOB, route_segments_from)
+    job = W.FREQUENT_ROUTES_JOB
+    return read_log(spark, folder, "frequent_routes_stream", run, [job], _with_features(job, route_segments_from))[1][0]
 
 
 def profitable_areas_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 profitable cells per 30-second feed window, ranked as each window
     closes, with map point markers published beside them."""
-    run_dir = parse_log(spark, folder, "profitable_areas_stream", run)
-    return _with_features(spark, run_dir, W.PROFITABLE_AREAS_JOB, area_markers_from)
+    job = W.PROFITABLE_AREAS_JOB
+    return read_log(spark, folder, "profitable_areas_stream", run, [job], _with_features(job, area_markers_from))[1][0]
 
 
 def latest_snapshot_sink(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """A published table holding only the newest closed window's top routes."""
-    run_dir = parse_log(spark, folder, "latest_snapshot_sink", run)
-    snapshot = os.path.join(run_dir, "snapshot")
-    W.run_window_job(spark, run_dir, W.FREQUENT_ROUTES_JOB, SETTINGS,
-                     on_rows=lambda rows, tag: sinks.replace_snapshot(rows, snapshot))
-    return spark.read.parquet(snapshot)
+    """A published table holding only the newest closed window's top routes; empty if there is none."""
+    job = W.FREQUENT_ROUTES_JOB
+    run_dir, (windows,) = read_log(spark, folder, "latest_snapshot_sink", run, [job], lambda run_dir: {
+        job.name: lambda rows, version: sinks.replace_snapshot(spark, rows, os.path.join(run_dir, "snapshot"), version)})
+    return sinks.read_snapshot(spark, os.path.join(run_dir, "snapshot"), windows.schema)
 
 
 def frequent_routes_by_arrival(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 routes per 30-second window of message arrival time."""
-    run_dir = parse_log(spark, folder, "frequent_routes_by_arrival", run)
-    return W.run_window_job(spark, run_dir, W.ROUTES_BY_ARRIVAL_JOB, SETTINGS)
+    return read_log(spark, folder, "frequent_routes_by_arrival", run, [W.ROUTES_BY_ARRIVAL_JOB])[1][0]
 
 
 def profitable_areas_by_arrival(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Top 10 profitable cells per 30-second window of message arrival time."""
-    run_dir = parse_log(spark, folder, "profitable_areas_by_arrival", run)
-    return W.run_window_job(spark, run_dir, W.AREAS_BY_ARRIVAL_JOB, SETTINGS)
+    return read_log(spark, folder, "profitable_areas_by_arrival", run, [W.AREAS_BY_ARRIVAL_JOB])[1][0]
 
 
 def _route_features(rows: DataFrame) -> DataFrame:
@@ -142,30 +128,38 @@ def _area_features(rows: DataFrame) -> DataFrame:
                        F.col("profitability").alias("score"), point_geojson("lat", "lng").alias("geometry"))
 
 
+def _publishers(spark: SparkSession, run_dir: str) -> dict[str, W.OnRows]:
+    """Publish the windows of both ranked queries as map features, and the newest of each as its snapshot."""
+    def publisher(kind: str, to_features: Callable[[DataFrame], DataFrame]) -> W.OnRows:
+        def publish(rows: DataFrame, version: int) -> None:
+            sinks.write_features(rows, os.path.join(run_dir, "features", kind), version, to_features)
+            sinks.replace_snapshot(spark, rows, os.path.join(run_dir, "snapshots", kind), version)
+        return publish
+
+    return {W.FREQUENT_ROUTES_JOB.name: publisher("routes", _route_features), W.PROFITABLE_AREAS_JOB.name: publisher("areas", _area_features)}
+
+
+def keep_consuming(spark: SparkSession, folder: str, run: str, every: str = "5 seconds") -> StreamingQuery:
+    """The consumer service that keeps running: ``consume_trip_feed`` for a log without an end. Stop it by its query."""
+    run_dir = run_folder(spark, "consume_trip_feed", run)
+    return W.start_windows(spark, read_message_stream(spark, folder), run_dir, [W.FREQUENT_ROUTES_JOB, W.PROFITABLE_AREAS_JOB], SETTINGS,
+                           _publishers(spark, run_dir), every)
+
+
 def consume_trip_feed(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """The consumer service: the log parsed once; both ranked queries per
-    feed window published as map features to one table (a rerun batch
-    replaces its rows); a live snapshot per query; trips and results exposed
-    to SQL as ``feed_trips``, ``feed_frequent_routes``, ``feed_profitable_areas``
-    and ``feed_features``."""
-    run_dir = parse_log(spark, folder, "consume_trip_feed", run)
-    features = os.path.join(run_dir, "features")
-
-    def publish(kind: str, to_features):
-        snapshot = os.path.join(run_dir, f"snapshot_{kind}")
-
-        def on_rows(rows: DataFrame, tag: str) -> None:
-            sinks.write_features(rows, os.path.join(features, f"query={kind}"), tag, to_features)
-            sinks.replace_snapshot(rows, snapshot)
-        return on_rows
-
-    routes = W.run_window_job(spark, run_dir, W.FREQUENT_ROUTES_JOB, SETTINGS, on_rows=publish("routes", _route_features))
-    areas = W.run_window_job(spark, run_dir, W.PROFITABLE_AREAS_JOB, SETTINGS, on_rows=publish("areas", _area_features))
+    """The consumer service up to the end of the log: one stream feeds both
+    ranked queries, whose windows are published as map features in one table (a
+    changed window replaces its rows), with a live snapshot per query. Trips and
+    results are exposed to SQL as ``feed_trips``, ``feed_frequent_routes``,
+    ``feed_profitable_areas`` and ``feed_features``."""
+    run_dir, (routes, areas) = read_log(spark, folder, "consume_trip_feed", run, [W.FREQUENT_ROUTES_JOB, W.PROFITABLE_AREAS_JOB],
+                                        lambda run_dir: _publishers(spark, run_dir))
     ingest.accepted(ingest.read_parsed(spark, run_dir)).createOrReplaceTempView("feed_trips")
     routes.createOrReplaceTempView("feed_frequent_routes")
     areas.createOrReplaceTempView("feed_profitable_areas")
-    result = spark.read.parquet(features).drop("batch").select(
-        "query", "window_start", "window_end", "rank", "label", "score", "geometry")
+    features = [newest_versions(spark, os.path.join(run_dir, "features", kind), to_features(rows).schema, W.WINDOW_KEYS)
+                for kind, rows, to_features in (("routes", routes, _route_features), ("areas", areas, _area_features))]
+    result = features[0].unionByName(features[1])
     result.createOrReplaceTempView("feed_features")
     return result
 
@@ -197,7 +191,7 @@ def message_key_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lateness(spark: SparkSession, folder: str, bucket_rows: int) -> DataFrame:
     valid = ingest.accepted(_valid_messages(spark, folder)).select(
-        "part_no", "msg_offset", "arrival_ts", "dropoff_datetime")
+        "part_no", "msg_offset", "arrival_ts", "dropoff_datetime", "in_grid")
     valid = ordering.with_numeric_bucket(valid, F.unix_micros("arrival_ts"), bucket_rows)
     order = [F.col("arrival_ts"), F.col("part_no"), F.col("msg_offset")]
     return ordering.running_max_before(valid, [], order, "dropoff_datetime", "_bucket", "_latest_before")
@@ -220,9 +214,7 @@ def late_trip_drops(spark: SparkSession, folder: str, lateness_secs: int = 900,
     ``lateness_secs`` watermark leaves out: those arriving after the window
     had closed (window end at or before the largest earlier drop-off less
     the allowed lateness)."""
-    scanned = _lateness(spark, folder, bucket_rows)
-    parsed = ingest.accepted(_valid_messages(spark, folder)).where(F.col("in_grid")).select("part_no", "msg_offset")
-    late = scanned.join(parsed, ["part_no", "msg_offset"], "left_semi")
+    late = _lateness(spark, folder, bucket_rows).where("in_grid")
     closed_until = F.col("_latest_before") - F.expr(f"INTERVAL {lateness_secs} SECONDS")
     w = late.withColumn("window", F.window("dropoff_datetime", "30 seconds", "5 seconds"))
     dropped = w.where(F.col("_latest_before").isNotNull() & (F.col("window.end") <= closed_until))

@@ -2,12 +2,8 @@
 
 Layout of one run (all under a run folder in the shared checkpoint root):
 
-* ``parsed``: the log parsed once, distinct messages only, accepted trips
-  (with cells, route and profit) and rejected values (with a reason) in one
-  exactly-once file-sink table, partitioned by status;
-* windowed jobs read ``parsed`` as a stream, put a watermark on the feed
-  drop-off time, and aggregate per sliding window in append mode, so each
-  window is written once, when it closes;
-* at the end of a finite log the windows still open are closed by a batch
-  pass over ``parsed`` ("drain"), so the result covers the whole log.
+* ``seen``: ranges of the offsets that the run has read;
+* ``parsed``: distinct messages, each parsed once, accepted or rejected;
+* one folder per windowed job: its panes by hour, the clock of every partition
+  of the log, and the windows it has published, in versions.
 """

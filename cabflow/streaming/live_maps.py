@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.operators.windows import FEED_WINDOWS, slot_number, slot_time, with_window_bounds
+from cabflow.operators.windows import FEED_WINDOWS, over_windows, slot_number, slot_time
 from cabflow.session import use_utc
 from cabflow.sources.transport import read_message_stream
 from cabflow.streaming import ingest
 from cabflow.streaming import windowed as W
+from cabflow.streaming.tables import SlotTable, subfolders
 
 TRIP_SCHEMA = ("arrival_ts timestamp, part_no int, msg_offset bigint, pickup_latitude double, pickup_longitude double, "
                "dropoff_latitude double, dropoff_longitude double, start_cell_id string, end_cell_id string, route string, "
@@ -33,9 +34,9 @@ _LOG = logging.getLogger(__name__)
 
 def draw_maps(trips: DataFrame) -> DataFrame:
     """Both maps at every refresh whose arrival window holds one of ``trips``, and one empty map each after the last of a row."""
-    windowed = with_window_bounds(trips, "arrival_ts", FEED_WINDOWS)
-    routes = W.ranked_routes(W.routes.route_counts(windowed, W.WINDOW_KEYS, W.rep_order()))
-    areas = W.ranked_areas(W.areas.area_stats(windowed, W.WINDOW_KEYS, W.rep_order()))
+    slotted = trips.withColumn("slot", slot_number("arrival_ts", FEED_WINDOWS))
+    routes = W.ranked_routes(over_windows(W.route_panes(slotted), FEED_WINDOWS))
+    areas = W.ranked_areas(over_windows(W.area_panes(slotted), FEED_WINDOWS))
 
     def features(ranked: DataFrame, name: str, label: str, *position: str) -> DataFrame:
         return ranked.select(F.col("window_end").alias("refresh_ts"), F.lit(name).alias("map_name"),
@@ -58,37 +59,39 @@ def start_live_maps(spark: SparkSession, folder: str, run_dir: str, every: str |
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream, or go on where the run in ``run_dir`` stopped. Without ``every`` it ends with the log."""
     use_utc(spark)
-    trips_path, maps_path = os.path.join(run_dir, "trips"), os.path.join(run_dir, "maps")
+    stored = SlotTable(spark, os.path.join(run_dir, "trips"), f"slot bigint, {TRIP_SCHEMA}")
     columns = [c.split()[0] for c in TRIP_SCHEMA.split(", ")]
-    around = F.expr(f"INTERVAL {FEED_WINDOWS.length}") + F.expr(f"INTERVAL {FEED_WINDOWS.slide}")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch={batch_id:012d}"
-        ingest.accepted(batch).where("in_grid").select(*columns).write.mode("overwrite").parquet(os.path.join(trips_path, tag))
-        slot = slot_number("arrival_ts", FEED_WINDOWS)
-        touched = (spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(trips_path, tag))
-                   .agg(slot_time(F.min(slot), FEED_WINDOWS).alias("first"), slot_time(F.max(slot) + 1, FEED_WINDOWS).alias("last")))
-        first, last = touched.select(F.unix_micros("first"), F.unix_micros("last")).first()
-        low, high = (F.timestamp_micros(F.lit(x or 0)) for x in (first, last))
-        near = (spark.read.schema(TRIP_SCHEMA).parquet(trips_path)
-                .where((F.col("arrival_ts") >= low - around) & (F.col("arrival_ts") < high + around)))
-        (draw_maps(near).where((F.col("refresh_ts") > low) & (F.col("refresh_ts") <= high + F.expr(f"INTERVAL {FEED_WINDOWS.length}")))
-         .write.mode("overwrite").parquet(os.path.join(maps_path, tag)))
-
-    messages = read_message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    writer = (ingest.classify_messages(ingest.distinct_messages(messages)).writeStream.foreachBatch(refresh)
+        new = ingest.accepted(ingest.store_new_messages(spark, batch, batch_id, run_dir)).where("in_grid")
+        new = new.select(slot_number("arrival_ts", FEED_WINDOWS).alias("slot"), *columns)
+        stored.write(new, batch_id)
+        first, last = new.agg(F.min("slot"), F.max("slot")).first()
+        first, last, around = first or 0, last or 0, FEED_WINDOWS.slides + 1
+        near = stored.read([(first - around, last + around)]).where(F.col("slot").between(first - around, last + around))
+        low, high = slot_time(F.lit(first), FEED_WINDOWS), slot_time(F.lit(last + 1 + FEED_WINDOWS.slides), FEED_WINDOWS)
+        (draw_maps(near).where((F.col("refresh_ts") > low) & (F.col("refresh_ts") <= high))
+         .write.mode("overwrite").parquet(os.path.join(run_dir, "maps", f"batch={batch_id:012d}")))
+
+    writer = (read_message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(refresh)
               .option("checkpointLocation", os.path.join(run_dir, "checkpoints", "live_maps")))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def keep_live_maps(spark: SparkSession, folder: str, run_dir: str, every: str | None = "5 seconds",
-                   max_files_per_trigger: int | None = None, pause_secs: float = 5.0) -> None:
-    """Refresh the maps until the stream is stopped. After a refresh that fails the stream starts again with that one."""
+                   max_files_per_trigger: int | None = None, pause_secs: float = 5.0, attempts: int = 10) -> None:
+    """Refresh the maps until the stream is stopped. After a refresh that fails the stream starts again with that one;
+    one that fails ``attempts`` times in a row ends it."""
+    failures, drawn = 0, None
     while True:
         try:
             start_live_maps(spark, folder, run_dir, every, max_files_per_trigger).awaitTermination()
             return
         except StreamingQueryException as failure:
+            done = subfolders(spark, os.path.join(run_dir, "maps"), complete=True)
+            failures, drawn = (failures + 1 if done == drawn else 1), done
+            if failures >= attempts:
+                raise
             _LOG.warning("a refresh of the live maps failed and is repeated: %s", failure)
             time.sleep(pause_secs)
 
