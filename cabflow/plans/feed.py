@@ -4,6 +4,7 @@ messages from the archive, and the feed publisher over raw trip files."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from cabflow.operators import ordering
 from cabflow.plans import lines as line_plans
 from cabflow.plans.archive import trips
 from cabflow.session import run_folder
-from cabflow.sources.transport import write_messages
+from cabflow.sources.tables import write_once
+from cabflow.sources.transport import publish_in_ranges
 
 
 def valid_times() -> F.Column:
@@ -77,26 +79,25 @@ def message_sink_from(df: DataFrame) -> DataFrame:
 
 
 def message_sink(spark: SparkSession, folder: str, out_path: str | None = None, transport: str = "file",
-                 kafka: dict[str, str] | None = None) -> DataFrame:
+                 kafka: dict[str, str] | None = None, range_size: int = 10_000_000) -> DataFrame:
     """Publish archived trips as keyed messages in trip_id order; return the messages.
 
     The key comes from the medallion, the value is a trip line. Under
-    ``out_path``, a new folder: ``messages`` (file transport), and
-    ``not_sent`` with the ids of trips that no line can carry.
+    ``out_path``: ``messages`` (file transport), ``sent`` with the ranges of ids
+    that are out, and ``not_sent`` with the ids of trips that no line can carry.
+    A second call with the folder of a stopped one goes on where that stopped.
     """
     out_path = out_path or run_folder(spark, "archive_messages")
     t = trips(spark, folder)
-    sent = os.path.join(out_path, "messages")
-    write_messages(message_sink_from(t), sent, "trip_id", transport, kafka)
-    t.where(~L.encodable()).select("trip_id").write.parquet(os.path.join(out_path, "not_sent"))
-    return spark.read.parquet(sent) if transport == "file" else message_sink_from(t)
+    sent = publish_in_ranges(spark, message_sink_from(t), out_path, "trip_id", transport, kafka, range_size)
+    write_once(spark, os.path.join(out_path, "not_sent"), t.where(~L.encodable()).select("trip_id").write.parquet)
+    return sent
 
 
-def trip_feed_from(line_df: DataFrame, speed: int = DEFAULT_SPEED,
+def trip_feed_from(acc: DataFrame, speed: int = DEFAULT_SPEED,
                    bucket_rows: int = ordering.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Valid trips of raw lines as feed messages: trip_seq in (file, line)
+    """Valid trips of parsed lines as feed messages: trip_seq in (file, line)
     order, key, value with rescaled times, and the replay gap."""
-    acc = line_plans.accepted_trips(line_df)
     acc = acc.withColumn("_bucket", F.struct("file_name", F.floor((F.col("line_no") - 1) / bucket_rows)))
     order = [F.col("file_name"), F.col("line_no")]
     seq = ordering.dense_sequence(acc, [], order, "_bucket", "trip_seq")
@@ -110,18 +111,25 @@ def trip_feed_from(line_df: DataFrame, speed: int = DEFAULT_SPEED,
 
 
 def publish_trip_feed(spark: SparkSession, folder: str, out_path: str | None = None, transport: str = "file",
-                      kafka: dict[str, str] | None = None) -> DataFrame:
+                      kafka: dict[str, str] | None = None, range_size: int = 10_000_000) -> DataFrame:
     """The producer job: publish valid trips of the raw lines in trip_seq order; return the messages.
 
     Messages are keyed, time-compressed, and carry the replay gap before each.
-    Under ``out_path``, a new folder: ``messages`` (file transport),
-    ``rejects`` with the lines that fail parsing and why, and ``progress``
-    with the number of trips sent and the drop-off time reached.
+    Under ``out_path``: ``messages`` (file transport), ``sent`` with the ranges
+    of trip_seq that are out, ``rejects`` with the lines that fail parsing and
+    why, and ``progress`` with the number of trips sent and the drop-off time
+    reached. Lines are parsed once, into ``parsed``, and numbered once, into
+    ``feed``. So a second call with the folder of a stopped one goes on where
+    that stopped, with the same numbers.
     """
     out_path = out_path or run_folder(spark, "trip_feed")
-    raw = line_plans.raw_lines(spark, folder)
-    line_plans.trip_rejects_from(raw).write.parquet(os.path.join(out_path, "rejects"))
-    sent = os.path.join(out_path, "messages")
-    write_messages(trip_feed_from(raw), sent, "trip_seq", transport, kafka)
-    line_plans.feed_progress_from(line_plans.accepted_trips(raw)).write.parquet(os.path.join(out_path, "progress"))
-    return spark.read.parquet(sent) if transport == "file" else trip_feed_from(raw)
+
+    def stored(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        return spark.read.parquet(write_once(spark, os.path.join(out_path, name), lambda path: make().write.parquet(path)))
+
+    parsed = stored("parsed", lambda: line_plans.classify(line_plans.raw_lines(spark, folder), with_reason=True))
+    accepted = parsed.where("line_class = 'accepted'")
+    stored("rejects", lambda: parsed.where("line_class = 'rejected'").select("file_name", "line_no", "line", "reason"))
+    sent = publish_in_ranges(spark, stored("feed", lambda: trip_feed_from(accepted)), out_path, "trip_seq", transport, kafka, range_size)
+    stored("progress", lambda: line_plans.feed_progress_from(accepted))
+    return sent

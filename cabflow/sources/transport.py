@@ -18,6 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.sources.tables import subfolders, write_once
+
 MESSAGE_SCHEMA = "msg_offset bigint, part_no int, msg_key string, msg_value string, arrival_ts timestamp"
 MESSAGE_COLUMNS = ["part_no", "msg_offset", "arrival_ts", "msg_key", "msg_value"]
 
@@ -70,8 +72,8 @@ def write_messages(messages: DataFrame, path: str, order_col: str, transport: st
 
     File transport: range-partitioned on the order column and sorted within
     each file, so files read in name order replay the messages in order.
-    ``path`` must be new. Kafka: one task sends all messages of a key, so each
-    key's messages arrive in order.
+    Kafka: one task sends all messages of a key, so each key's messages arrive
+    in order. ``path`` must be new.
     """
     if transport == "kafka":
         (messages.repartition("msg_key").sortWithinPartitions(order_col)
@@ -79,3 +81,27 @@ def write_messages(messages: DataFrame, path: str, order_col: str, transport: st
          .write.format("kafka").options(**(kafka or {})).save())
         return
     messages.repartitionByRange(order_col).sortWithinPartitions(order_col).write.parquet(path)
+
+
+def publish_in_ranges(spark: SparkSession, messages: DataFrame, out_path: str, order_col: str, transport: str = "file",
+                      kafka: dict[str, str] | None = None, range_size: int = 10_000_000) -> DataFrame:
+    """Publish ``messages`` one range of ``order_col`` after the other; return all that are out.
+
+    ``<out_path>/sent`` lists the ranges sent so far. A publisher that was
+    stopped goes on after them. With file transport nothing is sent twice; a
+    topic may get the range again in which the publisher was stopped.
+    """
+    log, stored, folders = os.path.join(out_path, "sent"), os.path.join(out_path, "messages"), []
+    number = F.expr(f"{order_col} div {range_size}")
+    done = {name for name in subfolders(spark, log) if subfolders(spark, os.path.join(log, name), complete=True)}
+    for (i,) in messages.select(number).distinct().orderBy(number).collect():
+        name = f"range={i:012d}"
+        part = messages.where(F.col(order_col).between(i * range_size, (i + 1) * range_size - 1))
+        if transport == "file":
+            folders.append(write_once(spark, os.path.join(stored, name), lambda path: write_messages(part, path, order_col)))
+        elif name not in done:
+            write_messages(part, stored, order_col, transport, kafka)
+        if name not in done:
+            counts = part.agg(F.min(order_col).alias("first"), F.max(order_col).alias("last"), F.count(F.lit(1)).alias("messages"))
+            write_once(spark, os.path.join(log, name), counts.write.parquet)
+    return spark.read.schema(messages.schema).parquet(*folders) if folders else messages

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import enrich
 from cabflow.plans.lines import classify
-from cabflow.streaming.tables import StateTable, subfolders
+from cabflow.sources.tables import subfolders
+from cabflow.streaming.tables import StateTable
 
 PARSED_SCHEMA = ("part_no int, msg_offset bigint, arrival_ts timestamp, msg_key string, msg_value string, reason string, "
                  "medallion string, pickup_datetime timestamp, dropoff_datetime timestamp, pickup_latitude double, "

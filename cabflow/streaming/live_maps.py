@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cabflow.operators.windows import FEED_WINDOWS, over_windows, slot_number, slot_time
 from cabflow.session import use_utc
 from cabflow.sources.transport import read_message_stream
+from cabflow.sources.tables import subfolders
 from cabflow.streaming import ingest
 from cabflow.streaming import windowed as W
-from cabflow.streaming.tables import SlotTable, subfolders
+from cabflow.streaming.tables import SlotTable
 
 TRIP_SCHEMA = ("arrival_ts timestamp, part_no int, msg_offset bigint, pickup_latitude double, pickup_longitude double, "
                "dropoff_latitude double, dropoff_longitude double, start_cell_id string, end_cell_id string, route string, "

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabflow.streaming.tables import subfolders
+from cabflow.sources.tables import subfolders
 
 
 def write_features(rows: DataFrame, path: str, version: int, to_features: Callable[[DataFrame], DataFrame]) -> None:

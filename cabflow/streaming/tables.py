@@ -13,24 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabflow.sources.tables import subfolders
+
 #: Slides in one folder of a table kept by time: an hour of 5-second slides.
 STRETCH_SLOTS = 720
 #: After so many batches a state table is written whole again.
 FULL_EVERY = 64
 
 
-def subfolders(spark: SparkSession, path: str, complete: bool = False) -> list[str]:
-    """Names of the folders in ``path``, none if it does not exist; with ``complete`` only tables whose writing has ended."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(location):
-        return []
-    found = [entry.getPath() for entry in files.listStatus(location) if entry.isDirectory()]
-    if complete:
-        found = [folder for folder in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))]
-    return sorted(folder.getName() for folder in found)
-
-
 def _read(spark: SparkSession, schema: str | StructType, base: str, folders: Iterable[str], number: str = "batch") -> DataFrame:
     paths = [os.path.join(base, folder) for folder in folders]
     if not paths:

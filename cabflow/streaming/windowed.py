@@ -26,8 +26,9 @@ from pyspark.sql.types import StructType
 from cabflow.operators import areas, routes
 from cabflow.operators.windows import FEED_WINDOWS, WINDOW_KEYS, Sliding, over_windows, slot_number, slot_time
 from cabflow.session import use_utc
+from cabflow.sources.tables import subfolders
 from cabflow.streaming.ingest import StreamSettings, accepted, store_new_messages
-from cabflow.streaming.tables import STRETCH_SLOTS, SlotTable, StateTable, newest_versions, subfolders
+from cabflow.streaming.tables import STRETCH_SLOTS, SlotTable, StateTable, newest_versions
 
 
 def rep_order() -> F.Column:

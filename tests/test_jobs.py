@@ -5,12 +5,14 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import compare
 from cabflow.functions.lines import TRIP_FIELDS
 from cabflow.operators.outputs import line_string_geojson, point_geojson
 from cabflow.plans import feed, files, lines, messages
+from cabflow.sources import transport
 
 #: Made-up trip lines for the test.
 LINE = "{},H1,2013-01-01 00:00:00,2013-01-01 00:0{}:00,120,1.5,-73.98,40.75,-73.97,40.76,CSH,7.5,0.5,0.5,1.0,0.0,9.5"
@@ -42,8 +44,8 @@ def test_archive_messages_are_published_in_order(spark, scratch_dir):
     sent = feed.message_sink(spark, scratch_dir, out)
     assert {(r["trip_id"], r["msg_key"]) for r in sent.collect()} == {(1, "AB"), (3, "CCCC")}
     stored = os.path.join(out, "messages")
-    in_file_order = [i for name in sorted(os.listdir(stored)) if name.endswith(".parquet")
-                     for i in pq.read_table(os.path.join(stored, name))["trip_id"].to_pylist()]
+    written = sorted(os.path.join(d, name) for d, _, names in os.walk(stored) for name in names if name.endswith(".parquet"))
+    in_file_order = [i for path in written for i in pq.read_table(path, partitioning=None)["trip_id"].to_pylist()]
     assert in_file_order == [1, 3]
     assert [r["trip_id"] for r in spark.read.parquet(os.path.join(out, "not_sent")).collect()] == [2]
 
@@ -62,6 +64,26 @@ def test_feed_publishes_messages_rejects_and_progress(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(out, "progress")).first()["trips_sent"] == 2
 
 
+def test_a_stopped_publisher_goes_on_without_gaps_or_repeats(spark, scratch_dir, monkeypatch):
+    rows = [("a", i, LINE.format(f"AAA{i}", i)) for i in range(1, 8)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(os.path.join(scratch_dir, "trip_lines.parquet"))
+    out, send, sent = os.path.join(scratch_dir, "out"), transport.write_messages, []
+
+    def stop_at_third(part, path, *rest):
+        send(part, path, *rest)
+        sent.append(os.path.basename(os.path.dirname(path)))
+        if len(sent) == 3:
+            raise RuntimeError("made-up stop after sending, before the range is logged")
+
+    monkeypatch.setattr(transport, "write_messages", stop_at_third)
+    with pytest.raises(RuntimeError):
+        feed.publish_trip_feed(spark, scratch_dir, out, range_size=2)
+    found = feed.publish_trip_feed(spark, scratch_dir, out, range_size=2)
+    assert sorted((r.trip_seq, r.msg_key) for r in found.collect()) == [(i, f"AAA{i}") for i in range(1, 8)]
+    assert [int(name[6:]) for name in sent] == [0, 1, 2, 3]
+    assert feed.publish_trip_feed(spark, scratch_dir, out, range_size=2).count() == 7 and len(sent) == 4
+
+
 def test_a_file_sent_again_replaces_its_trips_and_rejects(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
 
