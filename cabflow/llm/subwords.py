@@ -136,6 +136,19 @@ class Lattice:
         self.log_share = weight + np.where(self.ends[self.next], 0.0, total[self.next]) - total[self.place]
         self.running = np.concatenate(([0.0], np.cumsum(np.exp(self.log_share))))
 
+    def append(self, other: Lattice) -> None:
+        """Put the words of ``other`` behind these."""
+        shift, arcs = len(self.first) - 1, len(self.place)
+        self.place = np.concatenate((self.place, other.place + shift))
+        self.next = np.concatenate((self.next, other.next + shift))
+        self.first = np.concatenate((self.first[:-1], other.first + arcs))
+        ends = np.concatenate((self.ends[:-1], other.ends))
+        ends[shift] |= self.ends[-1]
+        self.ends = ends
+        self.piece = np.concatenate((self.piece, other.piece))
+        self.log_share = np.concatenate((self.log_share, other.log_share))
+        self.running = np.concatenate((self.running, other.running[1:] + self.running[-1]))
+
     def walk(self, state: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each state to its word's end: arcs of all paths in order, and where each path's arcs start."""
         steps, live, number = [], np.arange(len(state)), 0
@@ -160,6 +173,36 @@ class Lattice:
         return arcs, first
 
 
+class KnownWords:
+    """The lattice of the words met so far. Most words come again, so it grows from slice to slice, and starts anew when
+    its words would take more than ``limit`` bytes."""
+
+    def __init__(self, pieces: Pieces, limit: int = 1_200_000):
+        self.pieces, self.limit, self.lattice = pieces, limit, None
+        self.keys, self.starts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def find(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[Lattice, np.ndarray]:
+        """The lattice, with all words ``data[start:end]`` in it, and where in it each begins."""
+        keys, sample, kind = np.unique(ta.RangeKeys(data)(start, end), return_index=True, return_inverse=True)
+        new = np.flatnonzero(ta.find(self.keys, keys) < 0)
+        if self.lattice and len(self.lattice.first) + (end - start)[sample[new]].sum() > self.limit:
+            self.__init__(self.pieces, self.limit)
+            new = np.arange(len(keys))
+        if len(new) or not self.lattice:
+            size = (end - start)[sample[new]]
+            at = np.concatenate(([0], np.cumsum(size)))
+            part = Lattice(self.pieces, data[np.repeat(start[sample[new]] - at[:-1], size) + np.arange(at[-1])], at[:-1], at[1:])
+            before = len(self.lattice.first) - 1 if self.lattice else 0
+            if self.lattice:
+                self.lattice.append(part)
+            else:
+                self.lattice = part
+            known = np.concatenate((self.keys, keys[new]))
+            order = np.argsort(known)
+            self.keys, self.starts = known[order], np.concatenate((self.starts, at[:-1] + before))[order]
+        return self.lattice, self.starts[ta.find(self.keys, keys)][kind]
+
+
 def uniform(seed: np.ndarray, number: np.ndarray | int) -> np.ndarray:
     """Numbers in (0, 1) that depend on seed and number only."""
     bits = ta.mix(seed + np.uint64(0x9E3779B97F4A7C15) * (np.atleast_1d(number).astype(np.uint64) + np.uint64(1)))
@@ -275,7 +318,7 @@ class Search:
         self._add(arcs, first, key, fixed + 1)
 
 
-def _encode_slice(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray,
+def _encode_slice(known: KnownWords, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray,
                   samples: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each sample: texts, its number, piece ids of all texts, and per text their number, log-probability and inclusion."""
     lengths = np.diff(offsets)
@@ -288,11 +331,8 @@ def _encode_slice(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds:
     begins[first[:-1][lead > 0]] = True
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(marked))
-    _, sample_of, kind = np.unique(ta.RangeKeys(marked)(start, end), return_index=True, return_inverse=True)
-    size = (end - start)[sample_of]
-    at = np.concatenate(([0], np.cumsum(size)))
-    lattice = Lattice(pieces, marked[np.repeat(start[sample_of] - at[:-1], size) + np.arange(at[-1])], at[:-1], at[1:])
-    search = Search(lattice, at[:-1][kind], np.searchsorted(start, first), seeds)
+    lattice, words = known.find(marked, start, end)
+    search = Search(lattice, words, np.searchsorted(start, first), seeds)
     more = []
     for _ in range(1, samples):
         more.append(search.best()[0] > -np.inf)
@@ -308,10 +348,11 @@ def _encode_slice(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, seeds:
 
 def _encode_batches(pieces: Pieces, batches: Iterator[pa.RecordBatch], samples: int) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
     """Encodings of all rows, slice by slice, with the rows' own texts beside them."""
+    known = KnownWords(pieces)
     for rows, data, offsets in ta.text_slices(batches):
         seeds = ta.mix(rows.column("doc_id").fill_null(-1).to_numpy().astype(np.uint64) + np.uint64(7))
         nulls = rows.column("text").is_null().to_numpy(zero_copy_only=False)
-        for text, sample, ids, lengths, log_p, inclusion in _encode_slice(pieces, data, offsets, seeds, samples):
+        for text, sample, ids, lengths, log_p, inclusion in _encode_slice(known, data, offsets, seeds, samples):
             first = pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), mask=np.append(nulls[text], False))
             own = rows.select(["doc_id", "text"]).take(pa.array(text))
             yield own.column("text"), pa.RecordBatch.from_arrays([

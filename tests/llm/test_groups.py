@@ -101,7 +101,7 @@ def test_every_document_is_decoded_and_compared(spark, scratch_dir):
 def test_samples_follow_the_probabilities_without_replacement():
     pieces, n = subwords.Pieces(subwords.default_model_file()), 20000
     data = np.frombuffer(b"the cat" * n, dtype=np.uint8)
-    rounds = list(subwords._encode_slice(pieces, data, np.arange(n + 1) * 7, subwords.ta.mix(np.arange(n, dtype=np.uint64)), 2))
+    rounds = list(subwords._encode_slice(subwords.KnownWords(pieces), data, np.arange(n + 1) * 7, subwords.ta.mix(np.arange(n, dtype=np.uint64)), 2))
     paths = [[tuple(x) for x in np.split(r[2], np.cumsum(r[3])[:-1])] for r in rounds]
     p = dict(zip(paths[0], np.exp(rounds[0][4]))) | dict(zip(paths[1], np.exp(rounds[1][4])))
     for path, share in p.items():
