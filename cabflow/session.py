@@ -21,9 +21,6 @@ def build_session(master: str = "local[8]", app_name: str = "cabflow",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               # Streams remember every message offset; this keeps that state off the heap.
-               .config("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
