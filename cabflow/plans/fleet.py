@@ -40,3 +40,33 @@ def idle_taxis_from(trip_df: DataFrame, spec: Sliding = ARCHIVE_WINDOWS) -> Data
 def idle_taxis(spark: SparkSession, folder: str) -> DataFrame:
     """Taxis really standing empty in each cell at the end of every 30-minute window."""
     return idle_taxis_from(trips(spark, folder))
+
+
+def shared_vehicle_ids_from(trip_df: DataFrame) -> DataFrame:
+    """Medallions with two or more trips under way at once, which no single vehicle can have.
+
+    A trip is under way from its pickup until just before its drop-off; equal
+    trips count once, and rows that do not end after they begin are left out.
+
+    The trips under way are a running sum of pickups less drop-offs. It is taken
+    hour by hour and then over the hours, so a medallion that many vehicles
+    share is not one task's work.
+    """
+    known = trip_df.where("pickup_datetime < dropoff_datetime").select("medallion", "pickup_datetime", "dropoff_datetime").distinct()
+    changes = F.array(F.struct(F.unix_micros("pickup_datetime").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("trips")),
+                      F.struct(F.unix_micros("dropoff_datetime").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("trips")))
+    changes = known.select("medallion", F.inline(changes)).groupBy("medallion", "at").agg(F.sum("change").alias("change"), F.sum("trips").alias("trips"))
+    within = Window.partitionBy("medallion", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = (changes.withColumn("hour", F.floor(F.col("at") / 3_600_000_000)).withColumn("under_way", F.sum("change").over(within))
+             .groupBy("medallion", "hour").agg(F.max(F.struct("under_way", (-F.col("at")).alias("early"))).alias("most"),
+                                               F.sum("change").alias("change"), F.sum("trips").alias("trips")))
+    earlier = Window.partitionBy("medallion").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.struct((F.col("before") + F.col("most.under_way")).alias("at_once"), F.col("most.early").alias("early"))
+    return (hours.withColumn("before", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+            .groupBy("medallion").agg(F.sum("trips").alias("trips"), F.max(most).alias("most")).where("most.at_once >= 2")
+            .select("medallion", "trips", F.col("most.at_once").alias("most_at_once"), F.timestamp_micros(-F.col("most.early")).alias("reached_at")))
+
+
+def shared_vehicle_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle ids that more than one vehicle uses, by the most trips that each had under way at once."""
+    return shared_vehicle_ids_from(trips(spark, folder))

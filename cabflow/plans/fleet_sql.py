@@ -16,3 +16,14 @@ FROM w WHERE placed AND NOT EXISTS (
   SELECT 1 FROM t WHERE t.medallion = w.medallion AND epoch_us(t.pickup_datetime) < end_s * 1000000
                     AND epoch_us(t.dropoff_datetime) >= end_s * 1000000)
 GROUP BY 1, 2, 3"""
+
+SHARED_VEHICLE_IDS_SQL = """
+WITH t AS (SELECT DISTINCT medallion, pickup_datetime, dropoff_datetime FROM trip_records WHERE pickup_datetime < dropoff_datetime),
+changes AS (
+  SELECT medallion, ts, sum(change) AS change
+  FROM (SELECT medallion, pickup_datetime AS ts, 1 AS change FROM t UNION ALL SELECT medallion, dropoff_datetime, -1 FROM t) GROUP BY 1, 2),
+levels AS (SELECT medallion, ts, sum(change) OVER (PARTITION BY medallion ORDER BY ts) AS under_way FROM changes),
+most AS (SELECT medallion, max(under_way) AS most_at_once FROM levels GROUP BY 1 HAVING max(under_way) >= 2),
+counts AS (SELECT medallion, count(*) AS trips FROM t GROUP BY 1)
+SELECT medallion, trips, CAST(most_at_once AS BIGINT) AS most_at_once, min(ts) AS reached_at
+FROM most JOIN levels USING (medallion) JOIN counts USING (medallion) WHERE under_way = most_at_once GROUP BY 1, 2, 3"""

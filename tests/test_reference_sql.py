@@ -22,7 +22,7 @@ for module, names in {
                  "windowed_route_counts_stream", "windowed_area_stats_stream", "frequent_routes_stream",
                  "profitable_areas_stream", "latest_snapshot_sink", "frequent_routes_by_arrival",
                  "profitable_areas_by_arrival", "stream_late_windows", "refresh_live_maps"],
-    "fleet": ["idle_taxis"],
+    "fleet": ["idle_taxis", "shared_vehicle_ids"],
     "corrections": ["clean_trip_archive", "restate_top_routes"],
 }.items():
     for name in names:
