@@ -44,12 +44,14 @@ _ANSWERED = "length int, shard bigint, block bigint, counts binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit numbers by byte plane, which compresses well if they are small."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers by byte plane, compressed, after their number."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = pa.Codec("zstd").decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"))
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _pieces(keys: np.ndarray, shards: int) -> list[tuple[int, int, int]]:
@@ -76,7 +78,7 @@ class Grams:
     def __init__(self, texts: pa.Table, order: int, answers: pa.Table | None = None):
         parts = [_tokens(data, offsets) for _, data, offsets in ta.text_slices(texts.select(["text"]).to_batches())]
         token, self.lengths = (np.concatenate(x) for x in zip(*parts))
-        learn = np.repeat(texts.column("learn").to_numpy().astype(np.int64), self.lengths)
+        learn = np.repeat(texts.column("learn").to_numpy(), self.lengths)
         self.number, self.keys, self.own, self.place, self.asked, self.count = [], [], [], [], [], []
         before, gram, shared = np.concatenate(([END], token[:-1])), token, None
         for n in range(1, order + 1):
@@ -89,15 +91,16 @@ class Grams:
             new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
             start, number = np.flatnonzero(new), np.empty(len(gram), dtype=np.int32)
             number[by_key] = np.cumsum(new) - 1
-            keys, place = ordered[start], by_key[start]
-            own = np.where(keys == 0, 0, np.add.reduceat(learn[by_key], start))
+            keys, place = ordered[start], by_key[start].astype(np.int32)
+            own = np.add.reduceat(learn[by_key], start, dtype=np.int32) * (keys != 0)
+            del by_key, ordered, new
             asked = keys != 0
             if n > 2:
                 asked &= shared[self.number[-1][place]] & shared[self.number[-1][place - 1]]
             for known, x in zip((self.number, self.keys, self.own, self.place, self.asked), (number, keys, own, place, asked)):
                 known.append(x)
             found = answers.filter(pc.equal(answers.column("length"), n)).sort_by("shard").column("counts").to_pylist() if answers else []
-            count, shared = own.copy(), np.zeros(len(keys), dtype=bool)
+            count, shared = own.astype(np.int64), np.zeros(len(keys), dtype=bool)
             if found:
                 found = np.concatenate([_unpack(x) for x in found])
                 count[asked], shared[asked] = found >> _ONE, found & _ONE
@@ -185,7 +188,7 @@ class Automaton:
             state, shorter = self.arc[n - 2][place - 1], self.arc[n - 2][place]
             chance[here] = (1 - left[state]) * count[here] / np.maximum(count[state], 1) + left[state] * chance[shorter]
             self.fail[here] = shorter
-        self.weight, self.fail_weight = np.log10(chance), np.log10(left)
+        self.weight, self.fail_weight = np.log10(chance, out=chance), np.log10(left, out=left)
         self.target[first[order - 1]:] = self.fail[first[order - 1]:]
         self.start = self.arc[0][-1] if self.seen[self.arc[0][-1]] else 0
         for place, start in zip(grams.place, first.tolist()):
@@ -228,7 +231,7 @@ def _scores(order: int, total: int, distinct: int):
     return score
 
 
-def score_texts(documents: DataFrame, learn: Column, order: int = 3, block_bytes: int = 16_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, learn: Column, order: int = 3, block_bytes: int = 12_000_000) -> DataFrame:
     """Score every row of ``documents`` (doc_id, text) with n-grams counted over the rows where ``learn`` holds.
 
     Tokens are words in lower case, cut at ASCII white space, and one end token
