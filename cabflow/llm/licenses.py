@@ -88,9 +88,12 @@ class NoticeIndex:
         return text[whole], (anchors - anchor + at)[whole], share
 
 
-def _joined(masks: np.ndarray, labels: list[str]) -> list[str]:
-    names = {m: ",".join(sorted({x for i, x in enumerate(labels) if m >> i & 1})) for m in np.unique(masks).tolist()}
-    return [names[m] for m in masks.tolist()]
+def _joined(found: np.ndarray, labels: list[str]) -> list[str]:
+    """Distinct labels of each row of a (text, notice) table of matches."""
+    names = [""] * len(found)
+    for i in np.flatnonzero(found.any(axis=1)).tolist():
+        names[i] = ",".join(sorted({labels[j] for j in np.flatnonzero(found[i]).tolist()}))
+    return names
 
 
 def scan_licenses(documents: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice, ...] = NOTICES,
@@ -115,7 +118,7 @@ def scan_licenses(documents: DataFrame, phrases: tuple[Notice, ...] = PHRASES, n
             ids = ta.find(index.vocabulary, words.key)
             hits = np.flatnonzero(ids >= 0)
             n = rows.num_rows
-            n_base, base, found = (np.zeros(n, dtype=np.int64) for _ in range(3))
+            n_base, base, found = np.zeros(n, dtype=np.int64), np.zeros((n, len(labels)), dtype=bool), np.zeros((n, len(labels)), dtype=bool)
             first, last, score = np.full(n, np.iinfo(np.int64).max), np.full(n, -1), np.zeros(n)
             for number in range(len(labels) if len(hits) else 0):
                 text, start, share = index.places(ids, hits, words, number)
@@ -124,9 +127,9 @@ def scan_licenses(documents: DataFrame, phrases: tuple[Notice, ...] = PHRASES, n
                     np.add.at(n_base, text, 1)
                     np.minimum.at(first, text, start)
                     np.maximum.at(last, text, start)
-                    base[text] |= 1 << number
+                    base[text, number] = True
                 text, share = text[share >= min_share], share[share >= min_share]
-                found[text] |= 1 << number
+                found[text, number] = True
                 np.maximum.at(score, text, share)
             none = last < 0
             yield pa.RecordBatch.from_arrays([
