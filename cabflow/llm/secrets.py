@@ -35,7 +35,8 @@ FORMATS = (
 #: Characters of tokens that the Markov models know.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = Format("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
-IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z_]{8,}(?![A-Za-z0-9_])"
+#: Ordinary identifiers, which may end in a short number, and plain numbers.
+IDENTIFIER = r"(?<![A-Za-z0-9_])(?:[A-Za-z_]{8,}[0-9]{0,4}|[0-9]{2,})(?![A-Za-z0-9_])"
 
 
 def _spans(text: Column, kind: Format, order: int) -> Column:
@@ -74,8 +75,9 @@ def fit_markov(samples: DataFrame, smoothing: float = 0.5) -> list[float] | None
     """Log-likelihood ratios of character pairs, random over ordinary, from ``samples`` (value, is_random).
 
     One number per pair of characters of ALPHABET, at most that many rows reach
-    the Spark driver. None if one of the classes has no pair. Rows with a null
-    are left out.
+    the Spark driver. A pair that neither class has says nothing, whatever the
+    sizes of the classes. None if one of the classes has no pair. Rows with a
+    null are left out.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("value") - 1))
     pairs = (samples.where("length(value) > 1 and is_random is not null").select("value", "is_random", at.alias("i"))
@@ -90,7 +92,8 @@ def fit_markov(samples: DataFrame, smoothing: float = 0.5) -> list[float] | None
     for label, found in counts.items():
         start = {a: sum(found.get(a + b, 0) for b in ALPHABET) for a in ALPHABET}
         log[label] = [math.log((found.get(a + b, 0) + smoothing) / (start[a] + smoothing * size)) for a in ALPHABET for b in ALPHABET]
-    return [x - y for x, y in zip(log[True], log[False])]
+    seen = [a + b in counts[True] or a + b in counts[False] for a in ALPHABET for b in ALPHABET]
+    return [x - y if known else 0.0 for x, y, known in zip(log[True], log[False], seen)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
@@ -102,11 +105,18 @@ def randomness(value: Column, ratios: list[float]) -> Column:
 
 
 def labelled_samples(documents: DataFrame) -> DataFrame:
-    """(value, is_random): values in known secret formats, and the first long identifier of each text."""
+    """(value, is_random): random strings, and all ordinary identifiers and numbers of the texts.
+
+    Random ones are values in known secret formats and, since those are mostly
+    hexadecimal, the letters and digits of each text's digest in base 64. Null
+    texts have no samples; repeated texts give theirs each time.
+    """
     text = documents.where("text is not null").select("text")
-    secret = F.transform(known_spans(F.col("text")), lambda x: F.struct(x["value"].alias("value"), F.lit(True).alias("is_random")))
-    plain = F.array(F.struct(F.regexp_extract("text", IDENTIFIER, 0).alias("value"), F.lit(False).alias("is_random")))
-    return text.select(F.inline(F.concat(secret, plain))).where("not is_random or length(value) >= 16")
+    labelled = lambda values, is_random: F.transform(values, lambda x: F.struct(x.alias("value"), F.lit(is_random).alias("is_random")))
+    secret = F.transform(known_spans(F.col("text")), lambda x: x["value"])
+    digest = F.regexp_replace(F.base64(F.unhex(F.sha2("text", 256))), "[^A-Za-z0-9]", "")
+    plain = F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))
+    return text.select(F.inline(F.concat(labelled(F.array_append(secret, digest), True), labelled(plain, False)))).where("not is_random or length(value) >= 16")
 
 
 def find_secrets(documents: DataFrame, ratios: list[float] | None, min_ratio: float = 12.0) -> DataFrame:
