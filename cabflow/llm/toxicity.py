@@ -1,158 +1,252 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples are TF-IDF vectors over the terms that tell toxic from clean ones.
-They are kept as an inverted index with the largest weight per term and block
-of examples. The search for a document's nearest examples is exact: blocks are
-scored in order of their bound until none can hold a nearer one.
+Texts are compared by the cosine of their TF-IDF vectors over all words. Each
+word also counts by how differently toxic and clean examples use it: by plain
+TF-IDF the topic of a long text decides which examples are near, not the few
+words that make it toxic.
+
+Examples are kept as an inverted index. The postings of a word are cut into
+blocks of examples, each with its largest weight. The search for a document's
+nearest examples is exact: it leaves out only blocks whose largest weights
+can't reach the nearest examples found so far. The examples vote by their
+cosine, and a logistic curve fitted on the examples turns votes into
+probabilities.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm import text_arrays as ta
 from cabflow.sources.tables import read_table
 
-BLOCK_EXAMPLES = 64
-#: A term is its whole word or the first bytes of a longer word, which word forms share.
-STEM_BYTES = 7
+BLOCK_EXAMPLES = 128
+#: Blocks of largest bound that are scored before the others are compared with what they gave.
+FIRST_BLOCKS = 2
+#: Cosines are compared to this many digits, so that ties don't depend on the order of sums.
+DIGITS = 6
+EXAMPLE_SCHEMA = "doc_id bigint, toxic int, term array<bigint>, tf array<bigint>"
+SCORE_SCHEMA = "doc_id bigint, score double, evidence array<struct<example: bigint, cosine: double>>"
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, term) for each word and for each stem of a longer word."""
+def _word_counts(data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, position in the vocabulary, count) for each text's distinct words that the vocabulary has, in order."""
     words = ta.split_words(ta.FOLD[data], offsets, ta.PLAIN)
+    term = ta.find(vocabulary, words.key)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
-    long = np.flatnonzero(words.end - words.start > STEM_BYTES)
-    stem = np.zeros(len(long), dtype=np.uint64)
-    for i in range(STEM_BYTES):
-        stem = stem << np.uint64(8) | ta.FOLD[data[words.start[long] + i]]
-    return np.concatenate((text, text[long])), np.concatenate((words.key, ta.mix(stem)))
+    pair, count = np.unique((text * len(vocabulary) + term)[term >= 0], return_counts=True)
+    return pair // max(len(vocabulary), 1), pair % max(len(vocabulary), 1), count
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in ta.text_slices(batches):
-        text, term = _terms(data, offsets)
-        order = np.lexsort((term, text))
-        text, term = text[order], term[order]
-        first = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (term[1:] != term[:-1])))) if len(text) else text
+        words = ta.split_words(ta.FOLD[data], offsets, ta.PLAIN)
+        found = [np.unique(words.key[a:b], return_counts=True) for a, b in zip(words.first[:-1], words.first[1:])]
         yield pa.RecordBatch.from_arrays([
-            rows.column("doc_id").take(pa.array(text[first])), rows.column("toxic").take(pa.array(text[first])),
-            pa.array(term[first].view(np.int64)), pa.array(np.diff(np.append(first, len(text))))], names=["doc_id", "toxic", "term", "tf"])
+            rows.column("doc_id"), rows.column("toxic"), pa.array([term.view(np.int64) for term, _ in found], pa.list_(pa.int64())),
+            pa.array([count for _, count in found], pa.list_(pa.int64()))], names=["doc_id", "toxic", "term", "tf"])
+
+
+def _members(first: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in the given groups (group g has first[g] to first[g + 1]), and for each the place of its group in ``groups``."""
+    size = first[groups + 1] - first[groups]
+    of = np.repeat(np.arange(len(groups)), size)
+    return np.arange(len(of)) + (first[groups] - np.cumsum(size) + size)[of], of
+
+
+def relevance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How many standard errors the shares of toxic and of clean examples with a word lie apart."""
+    share = (toxic + clean + 1) / (n_toxic + n_clean + 2)
+    return np.abs(toxic / n_toxic - clean / n_clean) / np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
 
 
 class ExampleIndex:
-    """Labelled examples over the chosen terms, in blocks with their largest weights."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, postings: np.ndarray, toxic: dict[int, int], shares: tuple[float, float]):
-        order = np.argsort(terms)
-        self.terms, self.idf = terms[order], idf[order]
-        names, example = np.unique(postings["doc_id"], return_inverse=True)
-        term = ta.find(self.terms, postings["term"])
-        weight = (1 + np.log(postings["tf"])) * self.idf[term]
-        norm = np.sqrt(np.bincount(example, weight ** 2, minlength=len(names)))
-        self.example_ids = names
-        self.label = np.array([toxic[i] for i in names.tolist()], dtype=float)
-        #: Examples are drawn per class, so each votes with its class's true share.
-        self.vote = np.where(self.label == 1, *shares)
-        blocks = -(-len(names) // BLOCK_EXAMPLES)
-        self.blocks = np.zeros((blocks, len(terms), BLOCK_EXAMPLES), dtype=np.float32)
-        self.blocks[example // BLOCK_EXAMPLES, term, example % BLOCK_EXAMPLES] = weight / norm[example]
-        self.block_max = self.blocks.max(axis=2) if blocks else np.zeros((0, len(terms)), dtype=np.float32)
-
-    def nearest(self, terms: np.ndarray, tf: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of largest cosine above 0 (ties: smaller example number)."""
-        query = (1 + np.log(tf)) * self.idf[terms]
-        query /= np.linalg.norm(query)
-        bound = self.block_max[:, terms] @ query
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(best) == k and bound[block] < -best[-1][0] - 1e-6:
-                break
-            cosine = query @ self.blocks[block][terms]
-            best = sorted(best + [(-round(float(cosine[i]), 6), block * BLOCK_EXAMPLES + int(i)) for i in np.flatnonzero(cosine > 0)])[:k]
-        return [(-c, i) for c, i in best]
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 3000, max_terms: int = 512, min_z: float = 5.0,
-                 min_lift: float = 4.0) -> tuple[ExampleIndex | None, float]:
-    """Index of the examples that ``labels`` (doc_id, toxic) marks in ``documents`` (doc_id, text), and the score of a document without a chosen term.
-
-    At most ``max_examples`` labels of each class are fitted on, those of
-    smallest hash of doc_id. Terms are the ``max_terms`` whose share of toxic
-    examples lies furthest above that of clean ones: by ``min_z`` standard
-    errors and ``min_lift`` times at least. Both bounds limit what is broadcast
-    and what reaches the Spark driver. Rows with a null are left out, and a
-    doc_id with several labels is toxic if one says so. Without both classes
-    there is no index.
+    """Postings of all words of the labelled examples.
+
+    ``examples`` has doc_id, toxic, term and tf (arrays); ``documents_with``
+    counts the corpus documents with each word of ``vocabulary``. ``share``
+    gives the number of labels that an example of each class stands for.
+    """
+
+    def __init__(self, examples: pd.DataFrame, vocabulary: np.ndarray, documents_with: np.ndarray, n_documents: int, share: tuple[float, float]):
+        n = len(examples)
+        label = examples["toxic"].to_numpy().astype(float)
+        example = np.repeat(np.arange(n), examples["term"].map(len))
+        term = ta.find(vocabulary, np.concatenate(examples["term"].to_list()).astype(np.int64).view(np.uint64))
+        toxic = np.bincount(term, label[example], minlength=len(vocabulary))
+        clean = np.bincount(term, minlength=len(vocabulary)) - toxic
+        self.vocabulary = vocabulary
+        self.value = np.log(1 + n_documents / np.maximum(documents_with, 1)) * relevance(toxic, clean, int(label.sum()), int(n - label.sum()))
+        weight = (1 + np.log(np.concatenate(examples["tf"].to_list()))) * self.value[term]
+        norm = np.sqrt(np.bincount(example, weight ** 2, minlength=n))
+        weight = weight / np.maximum(norm, 1e-12)[example]
+        # Examples with the same heaviest word lie together, so that few blocks have a large weight for it.
+        heaviest = np.zeros(n, dtype=np.int64)
+        order = np.argsort(weight, kind="stable")
+        heaviest[example[order]] = term[order]
+        place = np.lexsort((examples["doc_id"].to_numpy(), heaviest))
+        self.ids, self.label = examples["doc_id"].to_numpy()[place], label[place]
+        self.vote = np.where(self.label == 1, *share)
+        example = np.argsort(place)[example]
+        order = np.lexsort((example, term))
+        term, self.example, self.weight = term[order], example[order], weight[order]
+        block = self.example // BLOCK_EXAMPLES
+        begins = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        #: Runs are the postings of one word in one block; a word has the runs term_runs[t] to term_runs[t + 1].
+        self.run_first, self.run_block = np.append(begins, len(term)), block[begins]
+        self.run_max = np.maximum.reduceat(self.weight, begins) if len(begins) else np.zeros(0)
+        self.term_runs = np.searchsorted(term[begins], np.arange(len(vocabulary) + 1))
+        self.curve = (1.0, 0.0)
+
+    def nearest(self, terms: np.ndarray, tf: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of largest cosine above 0, and their cosines (ties: smaller doc_id first)."""
+        query = (1 + np.log(tf)) * self.value[terms]
+        query = query / max(np.linalg.norm(query), 1e-12)
+        runs, of = _members(self.term_runs, terms)
+        block, query = self.run_block[runs], query[of]
+        bound = np.bincount(block, query * self.run_max[runs], minlength=-(-len(self.ids) // BLOCK_EXAMPLES))
+        cosine, least = np.zeros(len(self.ids)), 0.0
+        order = np.argsort(-bound, kind="stable")
+        for part in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            live = np.zeros(len(bound), dtype=bool)
+            live[part] = bound[part] > least - 10.0 ** -DIGITS
+            chosen = np.flatnonzero(live[block])
+            at, of = _members(self.run_first, runs[chosen])
+            cosine += np.bincount(self.example[at], query[chosen][of] * self.weight[at], minlength=len(cosine))
+            if without >= 0:
+                cosine[without] = 0
+            least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
+        near = np.flatnonzero(cosine > max(least - 10.0 ** -DIGITS, 0))
+        rounded = np.round(cosine[near], DIGITS)
+        first = np.lexsort((self.ids[near], -rounded))[:k]
+        first = first[rounded[first] > 0]
+        return near[first], rounded[first]
+
+    def toxic_share(self, near: np.ndarray, cosine: np.ndarray) -> float:
+        """Toxic part of the votes. All examples together add a faint vote, which decides where none is near."""
+        votes, faint = cosine * self.vote[near], 0.01
+        return float((votes @ self.label[near] + faint * (self.vote @ self.label) / len(self.ids)) / (votes.sum() + faint * self.vote.mean()))
+
+    def probability(self, share: float) -> float:
+        slope, start = self.curve
+        return float(1 / (1 + np.exp(-(slope * share + start))))
+
+
+def _fit_curve(share: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Logistic curve from vote to label by Newton's method. Targets are drawn in slightly from 0 and 1, so separable labels give a finite slope."""
+    n1, n0 = label.sum(), (1 - label).sum()
+    target = np.where(label == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
+    x, curve = np.stack((share, np.ones(len(share)))), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(curve @ x, -30, 30)))
+        step = np.linalg.solve((x * weight * p * (1 - p)) @ x.T + 1e-6 * np.eye(2), x @ (weight * (target - p)))
+        curve = curve + step / max(np.abs(step).max() / 5, 1)
+        if np.abs(step).max() < 1e-8:
+            break
+    return float(max(curve[0], 0)), float(curve[1])
+
+
+def _documents_with(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """Number of documents with each word of the vocabulary, and of all documents with a text."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(len(shared.value), dtype=np.int64), 0
+        for rows, data, offsets in ta.text_slices(batches):
+            total += np.bincount(_word_counts(data, offsets, shared.value)[1], minlength=len(total))
+            n += rows.num_rows
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], n))], names=["term", "n"])
+
+    found = documents.where("text is not null").select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+    counts[found["term"]] = found["n"]
+    return counts[:-1], int(counts[-1])
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 3000, max_chars: int = 20_000_000,
+                 neighbours: int = 15) -> tuple[ExampleIndex | None, float]:
+    """Index of the examples that ``labels`` (doc_id, toxic) marks in ``documents`` (doc_id, text), and the share of toxic labels.
+
+    Of each class at most ``max_examples`` labelled texts are examples, those
+    of smallest hash of doc_id, as long as they have at most ``max_chars``
+    characters together; a single text longer than a tenth of that is passed
+    over. This bounds what reaches the Spark driver and what is broadcast.
+    All words of the examples are indexed, and their document frequencies are
+    counted over all documents.
+
+    Rows with a null are left out. A doc_id with several labels is toxic if one
+    says so; one with several texts counts with the last in order. Without
+    both classes there is no index.
     """
+    spark = documents.sparkSession
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     size = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     rate = size.get(1, 0) / max(sum(size.values()), 1)
-    if len(size) < 2:
-        return None, rate
     first = lambda toxic: labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    chosen = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(first(1).unionAll(first(0))), "doc_id")
-    found = chosen.mapInArrow(_example_terms, "doc_id bigint, toxic int, term bigint, tf bigint").persist()
-    n = {r.toxic: r.n for r in found.groupBy("toxic").agg(F.countDistinct("doc_id").alias("n")).collect()}
-    n1, n0 = max(n.get(1, 0), 1), max(n.get(0, 0), 1)
-    p1, p0 = F.col("toxic_docs") / n1, F.col("clean_docs") / n0
-    p = (F.col("toxic_docs") + F.col("clean_docs") + 1) / (n1 + n0 + 2)
-    terms = (found.groupBy("term").agg(F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("clean_docs"))
-             .withColumn("z", (p1 - p0) / F.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))).where((F.col("z") >= min_z) & (p1 >= min_lift * (p0 + 0.5 / n0)))
-             .orderBy(F.desc("z"), "term").limit(max_terms))
-    chosen_terms = terms.select("term", (F.col("toxic_docs") + F.col("clean_docs")).alias("df")).toPandas()
-    postings = found.join(F.broadcast(terms.select("term")), "term").groupBy("doc_id", "term").agg(
-        F.max("tf").alias("tf"), F.max("toxic").alias("toxic")).toPandas()
-    found.unpersist()
-    if not len(postings):
+    texts = (documents.select("doc_id", "text").where(F.length("text") <= max_chars // 10)
+             .join(F.broadcast(first(1).unionAll(first(0))), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    examples = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).drop("so_far").mapInArrow(_example_terms, EXAMPLE_SCHEMA).toPandas()
+    examples = examples[examples["term"].map(len) > 0].sort_values("doc_id", ignore_index=True)
+    n1 = int(examples["toxic"].sum())
+    n0 = len(examples) - n1
+    if not n1 or not n0:
         return None, rate
-    with_term = postings.groupby("doc_id")["toxic"].max()
-    shares = size[1] / n1, size[0] / n0
-    missed_1, missed_0 = (n1 - int(with_term.sum())) * shares[0], (n0 - int((1 - with_term).sum())) * shares[1]
-    index = ExampleIndex(chosen_terms["term"].to_numpy().view(np.uint64), np.log(1 + (n1 + n0) / chosen_terms["df"].to_numpy()),
-                         {"doc_id": postings["doc_id"].to_numpy(), "term": postings["term"].to_numpy().view(np.uint64), "tf": postings["tf"].to_numpy()},
-                         {int(k): int(v) for k, v in with_term.items()}, shares)
-    return index, missed_1 / max(missed_1 + missed_0, 1e-9)
+    vocabulary = np.unique(np.concatenate(examples["term"].to_list()).astype(np.int64).view(np.uint64))
+    index = ExampleIndex(examples, vocabulary, *_documents_with(documents, vocabulary), (size[1] / n1, size[0] / n0))
+
+    # Each example is judged by the others, which is what a new document meets.
+    rows = {i: (ta.find(vocabulary, np.asarray(t, dtype=np.int64).view(np.uint64)), np.asarray(c)) for i, t, c in zip(examples["doc_id"], examples["term"], examples["tf"])}
+    shared = spark.sparkContext.broadcast((index, rows))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, rows = shared.value
+        for batch in batches:
+            at = batch.column("id").to_numpy()
+            share = [index.toxic_share(*index.nearest(*rows[index.ids[i]], neighbours, without=i)) for i in at]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(share, pa.float64())], names=["id", "share"])
+
+    judged = spark.range(len(examples)).mapInArrow(judge, "id bigint, share double").toPandas().sort_values("id")
+    index.curve = _fit_curve(judged["share"].to_numpy(), index.label, index.vote)
+    return index, rate
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex | None, background: float, neighbours: int = 15) -> DataFrame:
     """(doc_id, score, evidence) for every row of ``documents`` (doc_id, text).
 
-    The nearest examples vote with their cosine; ``background`` votes like as
-    many examples at cosine 0.25, so that distant examples alone don't decide.
-    ``evidence`` lists the examples and
-    their cosines, nearest first. A text that is null, empty or without a
-    chosen term gets ``background`` and no evidence. Repeated rows repeat;
-    other columns are ignored.
+    The nearest examples vote with their cosine, and the score is the
+    probability that belongs to the toxic share of their votes. ``evidence``
+    lists the examples and their cosines, nearest first. A text that is null,
+    empty or shares no word with an example has no evidence and gets the score
+    of a text to which no example is near; without an index that is
+    ``background``. Repeated rows repeat; other columns are ignored.
     """
-    shared, prior = documents.sparkSession.sparkContext.broadcast(index), 0.25 * neighbours
+    shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
+        none = np.zeros(0, dtype=np.int64)
+        alone = background if index is None else index.probability(index.toxic_share(none, none.astype(float)))
         for rows, data, offsets in ta.text_slices(batches):
-            scores, evidence = np.full(rows.num_rows, background), [[] for _ in range(rows.num_rows)]
+            scores, evidence = np.full(rows.num_rows, alone), [[] for _ in range(rows.num_rows)]
             if index is not None:
-                text, term = _terms(data, offsets)
-                term = ta.find(index.terms, term)
-                pair, tf = np.unique((text * len(index.terms) + term)[term >= 0], return_counts=True)
-                text, term = pair // len(index.terms), pair % len(index.terms)
+                text, term, tf = _word_counts(data, offsets, index.vocabulary)
                 first = np.flatnonzero(np.diff(text, prepend=-1))
                 for a, b in zip(first.tolist(), [*first[1:].tolist(), len(text)]):
-                    near = index.nearest(term[a:b], tf[a:b], neighbours)
-                    cosine, at = np.array([c for c, _ in near]), [i for _, i in near]
-                    votes = cosine * index.vote[at] / index.vote[at].mean()
-                    scores[text[a]] = (votes @ index.label[at] + prior * background) / (votes.sum() + prior)
-                    evidence[text[a]] = [{"example": int(index.example_ids[i]), "cosine": c} for c, i in near]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.clip(scores, 0, 1)), pa.array(
+                    near, cosine = index.nearest(term[a:b], tf[a:b], neighbours)
+                    scores[text[a]] = index.probability(index.toxic_share(near, cosine))
+                    evidence[text[a]] = [{"example": i, "cosine": c} for i, c in zip(index.ids[near].tolist(), cosine.tolist())]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), pa.array(
                 evidence, pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64())])))], names=["doc_id", "score", "evidence"])
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double, evidence array<struct<example: bigint, cosine: double>>")
+    return documents.select("doc_id", "text").mapInArrow(score, SCORE_SCHEMA)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
