@@ -12,6 +12,7 @@ answer each where answers are given.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import text_arrays as ta
+from cabflow.llm.tables import saved
 from cabflow.sources.tables import read_table
 
 SHINGLE = 5
 BLOCK_ITEMS = 64
-ITEMS_PER_INDEX = 4096
+#: Items of one index, on average.
+ITEMS_PER_INDEX = 2048
 LEAK_SCHEMA = "doc_id bigint, item_id bigint, passage_start bigint, score double, question_overlap double, answer_overlap double"
 
 
+@dataclass
+class Collection:
+    """What BM25 needs to know of all items: their number and lengths in words, and how many items hold each of the (sorted) terms."""
+
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray
+    items_with: np.ndarray
+
+
 class ItemIndex:
     """BM25 weights of test items as postings with a maximum per block of items.
 
+    The items may be a part of ``collection``; their weights are those they
+    have among all of its items.
+
     ``threshold`` is the share of an item's own score (all its terms present)
     that a passage must reach. An item without an answer is all question.
     """
 
-    def __init__(self, items: list[tuple[int, str, str | None]], threshold: float = 0.6, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str, str | None]], collection: Collection, threshold: float = 0.6, k1: float = 1.2, b: float = 0.75):
         self.item_ids, self.words, self.n_question = [], [], []
         for item_id, text, answer in items:
             question, words = ta.keys_of(text), ta.keys_of(f"{text} {answer or ''}")
@@ -44,14 +61,14 @@ class ItemIndex:
                 self.n_question.append(len(question))
         n = len(self.words)
         lengths = np.array([len(w) for w in self.words], dtype=float)
-        self.window = 2 * int(lengths.max(initial=SHINGLE))
+        self.window = 2 * max(collection.longest, SHINGLE)
         every = np.concatenate(self.words) if n else np.zeros(0, dtype=np.uint64)
         self.vocabulary, term = np.unique(every, return_inverse=True)
         pair, tf = np.unique(term * max(n, 1) + np.repeat(np.arange(n), lengths.astype(int)), return_counts=True)
         self.term, self.item = pair // max(n, 1), pair % max(n, 1)
-        df = np.bincount(self.term, minlength=len(self.vocabulary))
-        idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
-        self.weight = idf[self.term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[self.item] / max(lengths.mean() if n else 1, 1)))
+        df = collection.items_with[ta.find(collection.terms, self.vocabulary)]
+        idf = np.log(1 + (collection.items - df + 0.5) / (df + 0.5))
+        self.weight = idf[self.term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[self.item] / max(collection.mean_length, 1)))
         self.first = np.searchsorted(self.term, np.arange(len(self.vocabulary) + 1))
         self.needed = threshold * np.bincount(self.item, self.weight, minlength=n) - 1e-9
         blocks = -(-n // BLOCK_ITEMS)
@@ -125,30 +142,54 @@ class ItemIndex:
         return list(best.values())
 
 
-def _indexes(benchmark: DataFrame, threshold: float) -> Iterator[ItemIndex]:
-    """One index for each bounded block of items."""
-    answer = "answer" if "answer" in benchmark.columns else "CAST(NULL AS STRING) AS answer"
-    items = benchmark.where("text is not null").selectExpr("item_id", "text", answer)
-    blocks = -(-items.count() // (ITEMS_PER_INDEX // 2))
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield ItemIndex([tuple(r) for r in part.orderBy("item_id", "text").collect()], threshold)
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in ta.text_slices(batches):
+        words = ta.split_words(ta.FOLD[data], offsets, ta.PLAIN)
+        terms = [np.unique(words.key[a:b]).view(np.int64) for a, b in zip(words.first[:-1], words.first[1:])]
+        yield pa.RecordBatch.from_arrays([rows.column("part"), pa.array(np.diff(words.first)), pa.array(terms, pa.list_(pa.int64()))],
+                                         names=["part", "n_words", "terms"])
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.8) -> DataFrame:
+def _indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> Iterator[ItemIndex]:
+    """One index for each bounded part of the items. Weights and thresholds are those of one index of all items."""
+    spark = benchmark.sparkSession
+    answer = "answer" if "answer" in benchmark.columns else "CAST(NULL AS STRING) AS answer"
+    items = benchmark.where("text is not null").selectExpr("item_id", "text", answer)
+    parts = -(-items.count() // items_per_index)
+    if not parts:
+        return
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    whole = items.select("part", F.concat_ws(" ", "text", "answer").alias("text"))
+    counted = saved(spark, whole.mapInArrow(_item_terms, "part bigint, n_words bigint, terms array<bigint>").where("n_words > 0"), "item-terms")
+    n, mean_length, longest = counted.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+    terms = counted.select("part", F.explode("terms").alias("term"))
+    # Sorted by part, so that each read below skips the others.
+    known = saved(spark, terms.distinct().join(terms.groupBy("term").agg(F.count("*").alias("n")), "term").orderBy("part"), "item-term-counts")
+    for part in range(parts):
+        here = known.where(F.col("part") == part).select("term", "n").toPandas()
+        keys = here["term"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        collection = Collection(n, mean_length or 0.0, longest or 0, keys[order], here["n"].to_numpy()[order])
+        chosen = items.where(F.col("part") == part).select("item_id", "text", "answer").orderBy("item_id", "text")
+        yield ItemIndex([tuple(r) for r in chosen.collect()], collection, threshold)
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.8,
+               items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
     """Every (document, item) where a passage of the document holds the item.
 
     ``documents`` has doc_id and text; ``benchmark`` has item_id and text, and
     may have the answer apart in ``answer``. Words are compared in lower case
     without punctuation. Items are indexed in blocks of a few thousand, so what
-    each task holds is bounded; all documents are read for each block.
+    each task holds is bounded; all documents are read for each block. The
+    result doesn't depend on the blocks.
 
     Texts and items that are null or without a word match nothing; an empty
     table on either side gives no rows. Repeated documents and items give a
     row each, and null ids stay null. Other columns are ignored.
     """
     found = None
-    for index in _indexes(benchmark, threshold):
+    for index in _indexes(benchmark, threshold, items_per_index):
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -169,7 +210,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
 
 def drop_leaking(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.8) -> DataFrame:
     """``documents`` with all columns, without the rows that hold a benchmark item. Rows are judged one by one, so ids need not be unique."""
-    for index in _indexes(benchmark, threshold):
+    for index in _indexes(benchmark, threshold, ITEMS_PER_INDEX):
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
