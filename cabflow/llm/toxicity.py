@@ -16,10 +16,12 @@ probabilities.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +84,8 @@ class ExampleIndex:
         toxic = np.bincount(term, label[example], minlength=len(vocabulary))
         clean = np.bincount(term, minlength=len(vocabulary)) - toxic
         self.vocabulary = vocabulary
-        self.value = np.log(1 + n_documents / np.maximum(documents_with, 1)) * relevance(toxic, clean, int(label.sum()), int(n - label.sum()))
+        value = np.log(1 + n_documents / np.maximum(documents_with, 1)) * relevance(toxic, clean, int(label.sum()), int(n - label.sum()))
+        self.value = value.astype(np.float32)
         weight = (1 + np.log(np.concatenate(examples["tf"].to_list()))) * self.value[term]
         norm = np.sqrt(np.bincount(example, weight ** 2, minlength=n))
         weight = weight / np.maximum(norm, 1e-12)[example]
@@ -95,19 +98,29 @@ class ExampleIndex:
         self.vote = np.where(self.label == 1, *share)
         example = np.argsort(place)[example]
         order = np.lexsort((example, term))
-        term, self.example, self.weight = term[order], example[order], weight[order]
+        term, self.example, self.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
         block = self.example // BLOCK_EXAMPLES
         begins = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
         #: Runs are the postings of one word in one block; a word has the runs term_runs[t] to term_runs[t + 1].
-        self.run_first, self.run_block = np.append(begins, len(term)), block[begins]
-        self.run_max = np.maximum.reduceat(self.weight, begins) if len(begins) else np.zeros(0)
-        self.term_runs = np.searchsorted(term[begins], np.arange(len(vocabulary) + 1))
-        self.curve = (1.0, 0.0)
-
-    def nearest(self, terms: np.ndarray, tf: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        self.run_first, self.run_block = np.append(begins, len(term)).astype(np.int32), block[begins]
+        self.run_max = np.maximum.reduceat(self.weight, begins)
+        self.term_runs = np.searchsorted(term[begins], np.arange(len(vocabulary) + 1)).astype(np.int32)
+
+    def vector(self, terms: np.ndarray, tf: np.ndarray) -> np.ndarray:
+        """Weights of a text's terms, of length 1 together."""
+        weight = (1 + np.log(tf)) * self.value[terms]
+        return weight / max(np.linalg.norm(weight), 1e-12)
+
+    def example_vectors(self, examples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Terms and weights of each of the given examples."""
+        order = np.argsort(self.example, kind="stable")
+        first = np.searchsorted(self.example[order], np.arange(len(self.ids) + 1))
+        for i in examples.tolist():
+            at = order[first[i]:first[i + 1]]
+            yield np.searchsorted(self.run_first[self.term_runs], at, "right") - 1, self.weight[at]
+
+    def nearest(self, terms: np.ndarray, query: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine above 0, and their cosines (ties: smaller doc_id first)."""
-        query = (1 + np.log(tf)) * self.value[terms]
-        query = query / max(np.linalg.norm(query), 1e-12)
         runs, of = _members(self.term_runs, terms)
         block, query = self.run_block[runs], query[of]
         bound = np.bincount(block, query * self.run_max[runs], minlength=-(-len(self.ids) // BLOCK_EXAMPLES))
@@ -133,6 +146,15 @@ class ExampleIndex:
         votes, faint = cosine * self.vote[near], 0.01
         return float((votes @ self.label[near] + faint * (self.vote @ self.label) / len(self.ids)) / (votes.sum() + faint * self.vote.mean()))
 
+
+@dataclass
+class ToxicityModel:
+    """Index of the examples as Spark has sent it out (None without both classes), the logistic curve, and the share of toxic labels."""
+
+    index: Broadcast | None
+    curve: tuple[float, float]
+    toxic_labels: float
+
     def probability(self, share: float) -> float:
         slope, start = self.curve
         return float(1 / (1 + np.exp(-(slope * share + start))))
@@ -171,8 +193,8 @@ def _documents_with(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 3000, max_chars: int = 20_000_000,
-                 neighbours: int = 15) -> tuple[ExampleIndex | None, float]:
-    """Index of the examples that ``labels`` (doc_id, toxic) marks in ``documents`` (doc_id, text), and the share of toxic labels.
+                 neighbours: int = 15) -> ToxicityModel:
+    """Model from the examples that ``labels`` (doc_id, toxic) marks in ``documents`` (doc_id, text).
 
     Of each class at most ``max_examples`` labelled texts are examples, those
     of smallest hash of doc_id, as long as they have at most ``max_chars``
@@ -198,50 +220,47 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 30
     n1 = int(examples["toxic"].sum())
     n0 = len(examples) - n1
     if not n1 or not n0:
-        return None, rate
+        return ToxicityModel(None, (0.0, 0.0), rate)
     vocabulary = np.unique(np.concatenate(examples["term"].to_list()).astype(np.int64).view(np.uint64))
     index = ExampleIndex(examples, vocabulary, *_documents_with(documents, vocabulary), (size[1] / n1, size[0] / n0))
 
     # Each example is judged by the others, which is what a new document meets.
-    rows = {i: (ta.find(vocabulary, np.asarray(t, dtype=np.int64).view(np.uint64)), np.asarray(c)) for i, t, c in zip(examples["doc_id"], examples["term"], examples["tf"])}
-    shared = spark.sparkContext.broadcast((index, rows))
+    shared = spark.sparkContext.broadcast(index)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, rows = shared.value
+        index = shared.value
         for batch in batches:
             at = batch.column("id").to_numpy()
-            share = [index.toxic_share(*index.nearest(*rows[index.ids[i]], neighbours, without=i)) for i in at]
+            share = [index.toxic_share(*index.nearest(*vector, neighbours, without=i)) for i, vector in zip(at.tolist(), index.example_vectors(at))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(share, pa.float64())], names=["id", "share"])
 
     judged = spark.range(len(examples)).mapInArrow(judge, "id bigint, share double").toPandas().sort_values("id")
-    index.curve = _fit_curve(judged["share"].to_numpy(), index.label, index.vote)
-    return index, rate
+    return ToxicityModel(shared, _fit_curve(judged["share"].to_numpy(), index.label, index.vote), rate)
 
 
-def score_toxicity(documents: DataFrame, index: ExampleIndex | None, background: float, neighbours: int = 15) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, neighbours: int = 15) -> DataFrame:
     """(doc_id, score, evidence) for every row of ``documents`` (doc_id, text).
 
     The nearest examples vote with their cosine, and the score is the
     probability that belongs to the toxic share of their votes. ``evidence``
     lists the examples and their cosines, nearest first. A text that is null,
     empty or shares no word with an example has no evidence and gets the score
-    of a text to which no example is near; without an index that is
-    ``background``. Repeated rows repeat; other columns are ignored.
+    of a text to which no example is near; without an index that is the share
+    of toxic labels. Repeated rows repeat; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = model.index.value if model.index else None
         none = np.zeros(0, dtype=np.int64)
-        alone = background if index is None else index.probability(index.toxic_share(none, none.astype(float)))
+        alone = model.toxic_labels if index is None else model.probability(index.toxic_share(none, none.astype(float)))
         for rows, data, offsets in ta.text_slices(batches):
             scores, evidence = np.full(rows.num_rows, alone), [[] for _ in range(rows.num_rows)]
             if index is not None:
                 text, term, tf = _word_counts(data, offsets, index.vocabulary)
                 first = np.flatnonzero(np.diff(text, prepend=-1))
                 for a, b in zip(first.tolist(), [*first[1:].tolist(), len(text)]):
-                    near, cosine = index.nearest(term[a:b], tf[a:b], neighbours)
-                    scores[text[a]] = index.probability(index.toxic_share(near, cosine))
+                    near, cosine = index.nearest(term[a:b], index.vector(term[a:b], tf[a:b]), neighbours)
+                    scores[text[a]] = model.probability(index.toxic_share(near, cosine))
                     evidence[text[a]] = [{"example": i, "cosine": c} for i, c in zip(index.ids[near].tolist(), cosine.tolist())]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), pa.array(
                 evidence, pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64())])))], names=["doc_id", "score", "evidence"])
@@ -253,8 +272,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out fifth."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     remainder = F.crc32(F.col("doc_id").cast("string")) % 5
-    index, background = fit_toxicity(documents, labels.where(remainder != 0))
-    scored = score_toxicity(documents, index, background)
+    scored = score_toxicity(documents, fit_toxicity(documents, labels.where(remainder != 0)))
     evidence = F.array_join(F.transform("evidence", lambda x: F.concat_ws(":", x["example"], F.round(x["cosine"], 3))), ",")
     return scored.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), evidence.alias("evidence"))
