@@ -8,6 +8,7 @@ earlier rows and one that stops half-way changes nothing.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
@@ -20,6 +21,9 @@ from cabflow.operators.windows import ARCHIVE_WINDOWS, WINDOW_KEYS, slot_number,
 from cabflow.plans.archive import trips, windowed_in_grid
 from cabflow.session import run_folder
 
+#: Rows, one per trip and window, that a task ranks.
+TASK_ROWS = 400_000
+
 
 def _new_run() -> str:
     return f"run=r{time.time_ns():020d}"
@@ -99,12 +103,19 @@ def window_closings(grid_trips: DataFrame) -> DataFrame:
             .where("closed_by is not null"))
 
 
-def both_rankings(trip_df: DataFrame, k: int = 10) -> DataFrame:
-    """Routes in the top ``k`` of a closed window as published, in the end, or both, with rank and total in each."""
-    windowed = windowed_in_grid(trip_df).select("trip_id", "route", *WINDOW_KEYS)
-    closings = window_closings(enrich.in_grid_trips(trip_df))
-    totals = (windowed.join(closings, "window_end").groupBy(*WINDOW_KEYS, "route")
-              .agg(F.count_if(F.col("trip_id") < F.col("closed_by")).alias("published_total"), F.count(F.lit(1)).alias("final_total")))
+def both_rankings(trip_df: DataFrame, k: int = 10, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Routes in the top ``k`` of a closed window as published, in the end, or both, with rank and total in each.
+
+    Whole windows are dealt to tasks, about ``task_rows`` rows to each, so more
+    trips make more tasks and not larger ones. Counting and both rankings of a
+    window need no further shuffle.
+    """
+    closings = F.broadcast(window_closings(enrich.in_grid_trips(trip_df)))
+    windowed = (windowed_in_grid(trip_df).join(closings, "window_end")
+                .select(*WINDOW_KEYS, "route", (F.col("trip_id") < F.col("closed_by")).alias("in_time")))
+    tasks = max(1, math.ceil(trip_df.count() * ARCHIVE_WINDOWS.slides / task_rows))
+    totals = (windowed.repartition(tasks, *WINDOW_KEYS).groupBy(*WINDOW_KEYS, "route")
+              .agg(F.count_if("in_time").alias("published_total"), F.count(F.lit(1)).alias("final_total")))
     for kind in ("published", "final"):
         place = F.row_number().over(Window.partitionBy(*WINDOW_KEYS).orderBy(F.desc(f"{kind}_total"), "route"))
         totals = totals.withColumn(f"{kind}_rank", place)

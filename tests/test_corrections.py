@@ -44,6 +44,13 @@ def test_a_late_trip_changes_only_the_windows_it_missed(spark, scratch_dir):
     assert [r["total"] for r in corrections.current_top_routes(spark, scratch_dir + "/out").collect()] == [3, 3]
 
 
+def test_more_trips_are_ranked_by_more_tasks(spark):
+    rows = _trips(spark, *[("A", 1, 3 + i % 40, -73.97 + i % 7 / 100) for i in range(100)])
+    whole, dealt = corrections.both_rankings(rows), corrections.both_rankings(rows, task_rows=60)
+    assert (whole.rdd.getNumPartitions(), dealt.rdd.getNumPartitions()) == (1, 10)
+    assert whole.count() > 0 and sorted(whole.collect()) == sorted(dealt.collect())
+
+
 def test_a_taxi_with_a_trip_under_way_is_not_idle(spark):
     # A is on its second trip at 00:05 and 00:10; B stands since 00:04; C ended outside the grid.
     rows = _trips(spark, ("A", 1, 3, -73.97), ("A", 4, 12, -73.97), ("B", 1, 4, -73.97), ("C", 1, 4, 10.0))
