@@ -18,22 +18,25 @@ def idle_taxis_from(trip_df: DataFrame, spec: Sliding = ARCHIVE_WINDOWS) -> Data
     trip under way at its end; it stands where its latest trip ended.
 
     Trips are first reduced to one row per taxi and slide of the window, so a
-    medallion shared by many trips has no more rows than there are slides.
+    medallion shared by many trips has no more rows than there are slides. A
+    taxi's latest trip stays the latest until the next slide in which it ends
+    one, so each window's end is made from one of these rows alone.
     """
-    latest = F.struct("dropoff_datetime", (-F.col("trip_id")).alias("order"), "end_cell_x", "end_cell_y", "end_cell_id")
+    latest = F.struct("dropoff_datetime", (-F.col("trip_id")).alias("order"), "end_cell_x", "end_cell_y")
     slots = (enrich.enrich(trip_df).groupBy("medallion", slot_number("dropoff_datetime", spec).alias("slot"))
              .agg(F.max(latest).alias("latest"), F.min("pickup_datetime").alias("first_pickup")))
-    # At step 0 a slot tells which trips end at or after a window's end, at the others it lies in the window.
-    steps = slots.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(spec.slides))))
-    ends = (steps.groupBy("medallion", (F.col("slot") + F.col("step")).alias("end_slot"))
-            .agg(F.max(F.when(F.col("step") > 0, F.col("latest"))).alias("latest"),
-                 F.min(F.when(F.col("step") == 0, F.col("first_pickup"))).alias("first_pickup")))
-    later = Window.partitionBy("medallion").orderBy(F.desc("end_slot")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    idle = (ends.withColumns({"window_end": slot_time("end_slot", spec), "first_pickup": F.min("first_pickup").over(later)})
-            .where(F.col("latest").isNotNull() & F.coalesce(F.col("first_pickup") >= F.col("window_end"), F.lit(True)))
-            .where(geo.in_range(F.col("latest.end_cell_x")) & geo.in_range(F.col("latest.end_cell_y"))))
+    backwards = Window.partitionBy("medallion").orderBy(F.desc("slot"))
+    followed = slots.select("slot", F.col("latest.end_cell_x").alias("x"), F.col("latest.end_cell_y").alias("y"),
+                            F.lag("slot").over(backwards).alias("next_slot"),
+                            F.min("first_pickup").over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("next_pickup"))
+    # Trips without a drop-off time are in no slot and share one window without times.
+    end_slots = F.coalesce(F.sequence(F.col("slot") + 1, F.least(F.col("slot") + spec.slides, "next_slot")), F.array(F.lit(None).cast("bigint")))
+    idle = (followed.where(geo.in_range(F.col("x")) & geo.in_range(F.col("y")))
+            .select("x", "y", "next_pickup", F.explode(end_slots).alias("end_slot"))
+            .withColumn("window_end", slot_time("end_slot", spec))
+            .where(F.coalesce(F.col("next_pickup") >= F.col("window_end"), F.lit(True))))
     return (idle.groupBy(slot_time(F.col("end_slot") - spec.slides, spec).alias("window_start"), "window_end",
-                         F.col("latest.end_cell_id").alias("area"))
+                         geo.cell_id(F.col("x"), F.col("y")).alias("area"))
             .agg(F.count(F.lit(1)).alias("idle_taxis")))
 
 

@@ -3,7 +3,7 @@ filters and column pruning reach the Parquet scan."""
 
 import os
 
-from cabflow.plans import archive, lines, messages
+from cabflow.plans import archive, fleet, lines, messages
 
 
 def _plan(df):
@@ -40,3 +40,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     text = _formatted(spark, archive.frequent_routes(spark, folder))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "fare_amount" not in read_schema and "medallion" not in read_schema
+
+
+def test_taxis_are_followed_before_rows_are_made_for_windows(spark, data_root):
+    plan = _plan(fleet.idle_taxis(spark, os.path.join(data_root, "sf0.001")))  # the last step comes first
+    assert plan.index("Generate explode") < plan.index("hashpartitioning(medallion")
