@@ -5,18 +5,18 @@ word also counts by how differently toxic and clean examples use it: by plain
 TF-IDF the topic of a long text decides which examples are near, not the few
 words that make it toxic.
 
-Examples are kept as an inverted index. The postings of a word are cut into
-blocks of examples, each with its largest weight. The search for a document's
-nearest examples is exact: it leaves out only blocks whose largest weights
-can't reach the nearest examples found so far. The examples vote by their
-cosine, and a logistic curve fitted on the examples turns votes into
-probabilities.
+Every document is compared with every example. Most of what texts and examples
+share are a few hundred common words, so these are compared by one matrix
+product for many documents at once, and all other words through an inverted
+index. The examples vote by their cosine, and a logistic curve fitted on the
+examples turns votes into probabilities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from cabflow.llm import text_arrays as ta
 from cabflow.sources.tables import read_table
 
-BLOCK_EXAMPLES = 128
-#: Blocks of largest bound that are scored before the others are compared with what they gave.
-FIRST_BLOCKS = 2
+#: Words with the most postings, whose weights are also kept as a matrix.
+COMMON_WORDS = 256
+#: Texts that are multiplied with that matrix at once.
+TEXTS_AT_ONCE = 64
 #: Cosines are compared to this many digits, so that ties don't depend on the order of sums.
 DIGITS = 6
 EXAMPLE_SCHEMA = "doc_id bigint, toxic int, term array<bigint>, tf array<bigint>"
@@ -79,8 +80,8 @@ class ExampleIndex:
     def __init__(self, examples: pd.DataFrame, vocabulary: np.ndarray, documents_with: np.ndarray, n_documents: int, share: tuple[float, float]):
         n = len(examples)
         label = examples["toxic"].to_numpy().astype(float)
-        example = np.repeat(np.arange(n), examples["term"].map(len))
-        term = ta.find(vocabulary, np.concatenate(examples["term"].to_list()).astype(np.int64).view(np.uint64))
+        example = np.repeat(np.arange(n, dtype=np.int32), examples["term"].map(len))
+        term = ta.find(vocabulary, np.concatenate(examples["term"].to_list()).astype(np.int64).view(np.uint64)).astype(np.int32)
         toxic = np.bincount(term, label[example], minlength=len(vocabulary))
         clean = np.bincount(term, minlength=len(vocabulary)) - toxic
         self.vocabulary = vocabulary
@@ -89,57 +90,62 @@ class ExampleIndex:
         weight = (1 + np.log(np.concatenate(examples["tf"].to_list()))) * self.value[term]
         norm = np.sqrt(np.bincount(example, weight ** 2, minlength=n))
         weight = weight / np.maximum(norm, 1e-12)[example]
-        # Examples with the same heaviest word lie together, so that few blocks have a large weight for it.
-        heaviest = np.zeros(n, dtype=np.int64)
-        order = np.argsort(weight, kind="stable")
-        heaviest[example[order]] = term[order]
-        place = np.lexsort((examples["doc_id"].to_numpy(), heaviest))
-        self.ids, self.label = examples["doc_id"].to_numpy()[place], label[place]
+        self.ids, self.label = examples["doc_id"].to_numpy(), label
         self.vote = np.where(self.label == 1, *share)
-        example = np.argsort(place)[example]
-        order = np.lexsort((example, term))
-        term, self.example, self.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
-        block = self.example // BLOCK_EXAMPLES
-        begins = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        #: Runs are the postings of one word in one block; a word has the runs term_runs[t] to term_runs[t + 1].
-        self.run_first, self.run_block = np.append(begins, len(term)).astype(np.int32), block[begins]
-        self.run_max = np.maximum.reduceat(self.weight, begins)
-        self.term_runs = np.searchsorted(term[begins], np.arange(len(vocabulary) + 1)).astype(np.int32)
-
-    def vector(self, terms: np.ndarray, tf: np.ndarray) -> np.ndarray:
-        """Weights of a text's terms, of length 1 together."""
+        order = np.argsort(term, kind="stable")
+        #: A word has the postings first[t] to first[t + 1].
+        self.first = np.searchsorted(term[order], np.arange(len(vocabulary) + 1)).astype(np.int32)
+        self.example, self.weight = example[order], weight[order].astype(np.float32)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each word in the matrix of common words, or -1, and the matrix: weights by word and example.
+
+        Made where it is used, so that it is not sent out with the index.
+        """
+        words = np.argsort(-np.diff(self.first), kind="stable")[:COMMON_WORDS]
+        row, matrix = np.full(len(self.vocabulary), -1, dtype=np.int32), np.zeros((len(words), len(self.ids)))
+        row[words] = np.arange(len(words))
+        at, of = _members(self.first, words)
+        matrix[of, self.example[at]] = self.weight[at]
+        return row, matrix
+
+    def weights(self, first: np.ndarray, terms: np.ndarray, tf: np.ndarray) -> np.ndarray:
+        """Weights of the terms of texts, of length 1 for each text; text i has the terms first[i] to first[i + 1]."""
         weight = (1 + np.log(tf)) * self.value[terms]
-        return weight / max(np.linalg.norm(weight), 1e-12)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        return weight / np.maximum(np.sqrt(np.bincount(text, weight ** 2, minlength=len(first) - 1)), 1e-12)[text]
 
-    def example_vectors(self, examples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Terms and weights of each of the given examples."""
+    def example_vectors(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``first``, terms and weights of the given examples."""
         order = np.argsort(self.example, kind="stable")
-        first = np.searchsorted(self.example[order], np.arange(len(self.ids) + 1))
-        for i in examples.tolist():
-            at = order[first[i]:first[i + 1]]
-            yield np.searchsorted(self.run_first[self.term_runs], at, "right") - 1, self.weight[at]
-
-    def nearest(self, terms: np.ndarray, query: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        at, of = _members(np.searchsorted(self.example[order], np.arange(len(self.ids) + 1)), examples)
+        at = order[at]
+        return np.searchsorted(of, np.arange(len(examples) + 1)), np.searchsorted(self.first, at, "right") - 1, self.weight[at].astype(float)
+
+    def cosines(self, first: np.ndarray, terms: np.ndarray, weight: np.ndarray) -> Iterator[np.ndarray]:
+        """For each text its cosine with every example."""
+        row, matrix = self.common
+        for begin in range(0, len(first) - 1, TEXTS_AT_ONCE):
+            bounds = first[begin:begin + TEXTS_AT_ONCE + 1]
+            term, query = terms[bounds[0]:bounds[-1]], weight[bounds[0]:bounds[-1]]
+            text, column = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), row[term]
+            common, other = np.flatnonzero(column >= 0), np.flatnonzero(column < 0)
+            queries = np.zeros((len(bounds) - 1, len(matrix)))
+            queries[text[common], column[common]] = query[common]
+            ends = np.searchsorted(text[other], np.arange(len(bounds))).tolist()
+            for cosine, a, b in zip(queries @ matrix, ends, ends[1:]):
+                at, of = _members(self.first, term[other[a:b]])
+                yield cosine + np.bincount(self.example[at], query[other[a:b]][of] * self.weight[at], minlength=len(cosine))
+
+    def nearest(self, cosine: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine above 0, and their cosines (ties: smaller doc_id first)."""
-        runs, of = _members(self.term_runs, terms)
-        block, query = self.run_block[runs], query[of]
-        bound = np.bincount(block, query * self.run_max[runs], minlength=-(-len(self.ids) // BLOCK_EXAMPLES))
-        cosine, least = np.zeros(len(self.ids)), 0.0
-        order = np.argsort(-bound, kind="stable")
-        for part in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            live = np.zeros(len(bound), dtype=bool)
-            live[part] = bound[part] > least - 10.0 ** -DIGITS
-            chosen = np.flatnonzero(live[block])
-            at, of = _members(self.run_first, runs[chosen])
-            cosine += np.bincount(self.example[at], query[chosen][of] * self.weight[at], minlength=len(cosine))
-            if without >= 0:
-                cosine[without] = 0
-            least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
+        least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
         near = np.flatnonzero(cosine > max(least - 10.0 ** -DIGITS, 0))
         rounded = np.round(cosine[near], DIGITS)
-        first = np.lexsort((self.ids[near], -rounded))[:k]
-        first = first[rounded[first] > 0]
-        return near[first], rounded[first]
+        order = np.lexsort((self.ids[near], -rounded))[:k]
+        order = order[rounded[order] > 0]
+        return near[order], rounded[order]
 
     def toxic_share(self, near: np.ndarray, cosine: np.ndarray) -> float:
         """Toxic part of the votes. All examples together add a faint vote, which decides where none is near."""
@@ -186,9 +192,9 @@ def _documents_with(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], n))], names=["term", "n"])
 
-    found = documents.where("text is not null").select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    found = documents.where("text is not null").select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(vocabulary) + 1, dtype=np.int64)
-    counts[found["term"]] = found["n"]
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
     return counts[:-1], int(counts[-1])
 
 
@@ -215,7 +221,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 30
     texts = (documents.select("doc_id", "text").where(F.length("text") <= max_chars // 10)
              .join(F.broadcast(first(1).unionAll(first(0))), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    examples = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).drop("so_far").mapInArrow(_example_terms, EXAMPLE_SCHEMA).toPandas()
+    examples = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).drop("so_far").mapInArrow(_example_terms, EXAMPLE_SCHEMA).toArrow().to_pandas()
     examples = examples[examples["term"].map(len) > 0].sort_values("doc_id", ignore_index=True)
     n1 = int(examples["toxic"].sum())
     n0 = len(examples) - n1
@@ -231,7 +237,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 30
         index = shared.value
         for batch in batches:
             at = batch.column("id").to_numpy()
-            share = [index.toxic_share(*index.nearest(*vector, neighbours, without=i)) for i, vector in zip(at.tolist(), index.example_vectors(at))]
+            share = []
+            for i, cosine in zip(at.tolist(), index.cosines(*index.example_vectors(at))):
+                cosine[i] = 0
+                share.append(index.toxic_share(*index.nearest(cosine, neighbours)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(share, pa.float64())], names=["id", "share"])
 
     judged = spark.range(len(examples)).mapInArrow(judge, "id bigint, share double").toPandas().sort_values("id")
@@ -257,11 +266,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, neighbours: int =
             scores, evidence = np.full(rows.num_rows, alone), [[] for _ in range(rows.num_rows)]
             if index is not None:
                 text, term, tf = _word_counts(data, offsets, index.vocabulary)
-                first = np.flatnonzero(np.diff(text, prepend=-1))
-                for a, b in zip(first.tolist(), [*first[1:].tolist(), len(text)]):
-                    near, cosine = index.nearest(term[a:b], index.vector(term[a:b], tf[a:b]), neighbours)
-                    scores[text[a]] = model.probability(index.toxic_share(near, cosine))
-                    evidence[text[a]] = [{"example": i, "cosine": c} for i, c in zip(index.ids[near].tolist(), cosine.tolist())]
+                first = np.append(np.flatnonzero(np.diff(text, prepend=-1)), len(text))
+                for i, cosines in zip(text[first[:-1]].tolist(), index.cosines(first, term, index.weights(first, term, tf))):
+                    near, cosine = index.nearest(cosines, neighbours)
+                    scores[i] = model.probability(index.toxic_share(near, cosine))
+                    evidence[i] = [{"example": e, "cosine": c} for e, c in zip(index.ids[near].tolist(), cosine.tolist())]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), pa.array(
                 evidence, pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64())])))], names=["doc_id", "score", "evidence"])
 
